@@ -1,0 +1,42 @@
+"""Writing job results as stored Parquet tables in the shared folder."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from aeroframe.session import run_dir
+
+
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """``out_dir`` if given, else a new folder for this run of ``job`` in the shared folder."""
+    return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
+def stored_table(
+    spark: SparkSession,
+    df: DataFrame,
+    job: str,
+    out_dir: str | None = None,
+    name: str = "table",
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write ``df`` to ``<job folder>/<name>`` and return the stored table, read back."""
+    path = f"{job_dir(spark, job, out_dir)}/{name}"
+    write_table(df, path, partition_by)
+    return read_table(spark, path, df.schema)
