@@ -1,10 +1,11 @@
-"""Writing job results as stored Parquet tables in the shared folder."""
+"""Stored Parquet tables in the shared folder, and partition-scoped merges into them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeroframe.session import run_dir
@@ -40,3 +41,66 @@ def stored_table(
     path = f"{job_dir(spark, job, out_dir)}/{name}"
     write_table(df, path, partition_by)
     return read_table(spark, path, df.schema)
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store...)."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def merge_partitions(
+    spark: SparkSession,
+    store: str,
+    schema: StructType,
+    updates: DataFrame,
+    partition_col: str,
+    resolve: Callable[[DataFrame], DataFrame],
+    staging: str,
+) -> list:
+    """Merge ``updates`` into the partitioned table ``store``, rewriting only touched partitions.
+
+    The partition values present in ``updates`` are read (one small distinct
+    job; a batch touches a bounded set of days), the stored rows of just those
+    partitions are read with partition pruning, ``resolve`` reduces stored and
+    new rows together (for example, keep the earliest delivery per message),
+    and the result is written to ``staging`` and then copied over the touched
+    partitions with dynamic partition overwrite.  Untouched partitions are never
+    read or written.
+
+    ``resolve`` must be idempotent -- resolving rows already resolved changes
+    nothing -- so a batch that is run again after a failure gives the same
+    table.  If the staging copy of an earlier attempt is complete it is reused,
+    which also restores partitions an interrupted overwrite may have left out.
+    Returns the touched partition values.
+    """
+    if not committed(spark, staging):
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not touched:
+            return []
+        merged = updates
+        if path_exists(spark, store):
+            existing = read_table(spark, store, schema).where(F.col(partition_col).isin(touched))
+            merged = existing.unionByName(updates.select(*schema.fieldNames()))
+        resolved = resolve(merged).select(*schema.fieldNames())
+        write_table(resolved, staging, partition_by=[partition_col])
+    staged = read_table(spark, staging, schema)
+    touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(store)
+    )
+    return touched
