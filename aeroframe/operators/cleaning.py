@@ -14,15 +14,20 @@ rules:
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from aeroframe.functions.shipping import ship_by_value
 from aeroframe.functions.columns import parse_measure, parse_reading_time, trim_blanks
 from aeroframe.schema import READING_COLUMNS
 
+ship_by_value(sys.modules[__name__])
+
 BAD_DATE = "bad_date"
 MISSING_SITE = "missing_site"
 RAW_FIELDS = ("date_raw", "site_raw", "pm25_raw", "pm10_raw", "no2_raw")
@@ -123,7 +128,7 @@ def repeated_files(raw: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def unicode_fold(names: pd.Series) -> pd.Series:
     """Unicode NFC followed by full lower-casing, on a batch of strings."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())

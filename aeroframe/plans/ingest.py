@@ -109,3 +109,49 @@ def export_selection(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = f"{job_dir(spark, 'export_selection', out_dir)}/export"
     csv_files.export_csv(sel, path)
     return csv_files.read_export_csv(spark, path, EXPORT_SCHEMA)
+
+
+def import_sqlite(spark: SparkSession, sqlite_path: str, out_dir: str | None = None) -> DataFrame:
+    """Import readings from the SQLite files at ``sqlite_path`` into a stored Parquet table."""
+    from aeroframe.sources.sqlite import read_sqlite_readings
+
+    path = f"{job_dir(spark, 'sqlite_import', out_dir)}/readings"
+    write_table(read_sqlite_readings(spark, sqlite_path), path)
+    return read_table(spark, path, READINGS_SCHEMA)
+
+
+def load_mixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings from a folder holding any mix of CSV, Parquet and SQLite files."""
+    from aeroframe.sources.mixed import load_mixed_folder
+
+    return load_mixed_folder(spark, folder)
+
+
+def ingest_in_batches(spark: SparkSession, batches, out_dir: str | None = None) -> DataFrame:
+    """Ingest raw rows arriving as a sequence of whole-file batches; return the readings table.
+
+    Each batch adds only files whose names are not yet in the ledger, so
+    offering a batch again adds nothing.  The batches are taken in order, as
+    they arrive.
+    """
+    from aeroframe.sources import incremental
+
+    folder = job_dir(spark, "incremental_csv_ingest", out_dir)
+    for batch in batches:
+        incremental.ingest_batch(spark, batch, folder)
+    return incremental.ingested_readings(spark, folder)
+
+
+def stream_clean(
+    spark: SparkSession,
+    landing: str,
+    out_dir: str | None = None,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Clean raw files as a stream as they land in ``landing``; return the readings table."""
+    from aeroframe.streaming import raw_files
+
+    folder = job_dir(spark, "stream_clean_raw", out_dir)
+    stream = raw_files.raw_file_stream(spark, landing, fmt, max_files_per_trigger)
+    return raw_files.clean_stream(spark, stream, folder)
