@@ -45,19 +45,26 @@ def select_days(
 ) -> DataFrame:
     """Rollup rows of the chosen pollutants, sites and whole days.
 
-    On a rollup stored partitioned by ``day`` the day bounds prune partitions.
+    When the rollup carries its ``month`` partition column, the day bounds are
+    also stated on it, so whole months outside the range are never read.
     """
     df = rollup
+    has_month = "month" in rollup.columns
     if pollutants is not None:
         df = df.where(F.col("pollutant").isin(list(pollutants)))
     site_list = list(sites or ())
     if site_list:
         df = df.where(F.col("site").isin(site_list))
     if start is not None:
-        df = df.where(F.col("day") >= F.lit(to_date_value(start)))
+        first = to_date_value(start)
+        df = df.where(F.col("day") >= F.lit(first))
+        if has_month:
+            df = df.where(F.col("month") >= F.lit(first.strftime("%Y-%m")))
     if end is not None:
         last = to_date_value(end)
         df = df.where(F.col("day") <= F.lit(last) if include_end_day else F.col("day") < F.lit(last))
+        if has_month:
+            df = df.where(F.col("month") <= F.lit(last.strftime("%Y-%m")))
     return df
 
 

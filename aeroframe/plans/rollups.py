@@ -5,32 +5,50 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeroframe.operators import downsample, rollup, sampling, selection
 from aeroframe.plans import common
-from aeroframe.plans.storage import job_dir, read_table, write_table
-from aeroframe.schema import DAILY_ROLLUP_SCHEMA, POLLUTANTS
+from aeroframe.plans.storage import job_dir, read_table
+from aeroframe.schema import MONTHLY_ROLLUP_SCHEMA, POLLUTANTS
 
 
 def build_daily_rollup(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the daily rollup of the readings to ``path``, partitioned by day, and read it back.
+    """Write the daily rollup of the readings to ``path`` and read it back.
 
-    Rows of one day are gathered into one task before writing, so each day
-    partition holds one file of one row per site and pollutant.
+    The table is partitioned by ``month`` (``YYYY-MM`` of ``day``) and sorted
+    by site and day inside each month, so day-range and site filters prune
+    partitions and row groups.  Range partitioning on the same keys gives every
+    task an equal, contiguous share, so a month is written by one or a few
+    tasks whatever the skew between sites.
     """
     daily = rollup.daily_rollup(selection.to_long(common.readings(spark, data_dir)))
-    write_table(daily.repartition("day"), path, partition_by=["day"])
-    return read_table(spark, path, DAILY_ROLLUP_SCHEMA).select(*rollup.ROLLUP_COLUMNS)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        daily.withColumn("month", F.date_format("day", "yyyy-MM"))
+        .repartitionByRange(n, "month", "site", "day")
+        .sortWithinPartitions("month", "site", "day")
+        .write.mode("overwrite")
+        .partitionBy("month")
+        .parquet(path)
+    )
+    return read_daily_rollup(spark, path)
+
+
+def read_daily_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """A stored daily rollup, with its ``month`` partition column."""
+    return read_table(spark, path, MONTHLY_ROLLUP_SCHEMA)
 
 
 def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored daily rollup per site, pollutant and day."""
-    return build_daily_rollup(spark, data_dir, f"{job_dir(spark, 'daily_rollup', out_dir)}/rollup")
+    path = f"{job_dir(spark, 'daily_rollup', out_dir)}/rollup"
+    return build_daily_rollup(spark, data_dir, path).select(*rollup.ROLLUP_COLUMNS)
 
 
 def _stored_or_built(spark: SparkSession, data_dir: str, job: str, rollup_path: str | None) -> DataFrame:
     if rollup_path:
-        return read_table(spark, rollup_path, DAILY_ROLLUP_SCHEMA).select(*rollup.ROLLUP_COLUMNS)
+        return read_daily_rollup(spark, rollup_path)
     return build_daily_rollup(spark, data_dir, f"{job_dir(spark, job)}/rollup")
 
 

@@ -60,6 +60,51 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def stored_partitions(spark: SparkSession, store: str, column: str) -> set[str]:
+    """Values of ``column`` that have a partition folder in ``store`` (one directory listing)."""
+    if not path_exists(spark, store):
+        return set()
+    fs, hpath = _fs_and_path(spark, store)
+    prefix = f"{column}="
+    return {
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    }
+
+
+def write_partitions(
+    df: DataFrame,
+    path: str,
+    column: str,
+    dynamic: bool = True,
+    spread: Sequence[str] = (),
+) -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
+
+    Rows are range-partitioned on ``column`` and then the ``spread`` columns
+    over the session's shuffle parallelism: every task takes an equal share of
+    rows covering a contiguous run of partition values, so a partition is
+    written by one task (or a few, when it is large) instead of by every task,
+    and a hot partition is split on ``spread`` rather than landing in one task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartitionByRange(n, column, *spread).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
+def read_partitions(
+    spark: SparkSession, store: str, schema: StructType, column: str, values
+) -> DataFrame:
+    """Rows of the listed partitions only; other partition folders are not even listed."""
+    paths = [f"{store}/{column}={v}" for v in sorted(values)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", store).parquet(*paths)
+
+
 def merge_partitions(
     spark: SparkSession,
     store: str,
@@ -68,16 +113,18 @@ def merge_partitions(
     partition_col: str,
     resolve: Callable[[DataFrame], DataFrame],
     staging: str,
+    spread: Sequence[str] = (),
 ) -> list:
     """Merge ``updates`` into the partitioned table ``store``, rewriting only touched partitions.
 
     The partition values present in ``updates`` are read (one small distinct
-    job; a batch touches a bounded set of days), the stored rows of just those
-    partitions are read with partition pruning, ``resolve`` reduces stored and
-    new rows together (for example, keep the earliest delivery per message),
-    and the result is written to ``staging`` and then copied over the touched
-    partitions with dynamic partition overwrite.  Untouched partitions are never
-    read or written.
+    job; a batch touches a bounded set of days).  If none of them is stored
+    yet, the resolved updates are written straight in.  Otherwise the stored
+    rows of just those partitions are read -- only their folders are listed --,
+    ``resolve`` reduces stored and new rows together (for example, keep the
+    earliest delivery per message), and the result is written to ``staging``
+    and then copied over the touched partitions with dynamic partition
+    overwrite.  Untouched partitions are never read or written.
 
     ``resolve`` must be idempotent -- resolving rows already resolved changes
     nothing -- so a batch that is run again after a failure gives the same
@@ -85,22 +132,19 @@ def merge_partitions(
     which also restores partitions an interrupted overwrite may have left out.
     Returns the touched partition values.
     """
+    fields = schema.fieldNames()
     if not committed(spark, staging):
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         if not touched:
             return []
-        merged = updates
-        if path_exists(spark, store):
-            existing = read_table(spark, store, schema).where(F.col(partition_col).isin(touched))
-            merged = existing.unionByName(updates.select(*schema.fieldNames()))
-        resolved = resolve(merged).select(*schema.fieldNames())
-        write_table(resolved, staging, partition_by=[partition_col])
+        present = stored_partitions(spark, store, partition_col) & {str(v) for v in touched}
+        if not present:
+            write_partitions(resolve(updates).select(*fields), store, partition_col, spread=spread)
+            return touched
+        existing = read_partitions(spark, store, schema, partition_col, present)
+        resolved = resolve(existing.unionByName(updates.select(*fields))).select(*fields)
+        write_partitions(resolved, staging, partition_col, dynamic=False, spread=spread)
     staged = read_table(spark, staging, schema)
     touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(store)
-    )
+    write_partitions(staged, store, partition_col, spread=spread)
     return touched

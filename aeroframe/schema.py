@@ -106,6 +106,9 @@ DAILY_ROLLUP_SCHEMA = StructType(
     ]
 )
 
+# The stored daily rollup: partitioned by month, ``YYYY-MM`` of ``day``.
+MONTHLY_ROLLUP_SCHEMA = StructType([*DAILY_ROLLUP_SCHEMA.fields, StructField("month", StringType())])
+
 READING_COLUMNS = tuple(f.name for f in READINGS_SCHEMA.fields)
 FEED_COLUMNS = tuple(f.name for f in FEED_SCHEMA.fields)
 
