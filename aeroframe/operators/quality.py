@@ -44,11 +44,11 @@ def duplicate_report(readings: DataFrame) -> DataFrame:
 
     ``n_versions`` counts distinct ``(pm25, pm10, no2)`` triples, NULL equal to
     NULL and NaN equal to NaN (Spark normalises NaN in grouping keys).  The
-    rows are hash-partitioned once on ``(site, datetime)``; both aggregation
-    levels then run inside those partitions without a further shuffle.
+    first level groups whole rows, so exact copies -- however many -- are
+    collapsed by the map-side partial aggregate before anything is shuffled;
+    the second level counts versions per site and time.
     """
-    by_pair = readings.repartition("site", "datetime")
-    versions = by_pair.groupBy("site", "datetime", "pm25", "pm10", "no2").agg(
+    versions = readings.groupBy("site", "datetime", "pm25", "pm10", "no2").agg(
         F.count(F.lit(1)).alias("_n")
     )
     pairs = versions.groupBy("site", "datetime").agg(

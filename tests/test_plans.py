@@ -43,9 +43,11 @@ def test_no_python_in_dashboard_and_feed_jobs(spark):
         assert "Python" not in text, job.__name__
 
 
-def test_duplicate_report_shuffles_readings_once(spark):
+def test_duplicate_report_combines_copies_before_shuffling(spark):
     text = plan_text(sites.duplicate_readings(spark, data_dir()))
-    assert text.count("Exchange hashpartitioning") == 1
+    # The partial aggregate over whole rows sits below the first exchange.
+    first_exchange = text.rindex("Exchange hashpartitioning")
+    assert "partial_count" in text[first_exchange:]
 
 
 def test_kpi_summary_has_partial_aggregation(spark):
