@@ -69,3 +69,32 @@ def status_distribution(classified: DataFrame) -> DataFrame:
         .withColumn("share", F.col("n_readings") / F.col("_n_total"))
         .select("pollutant", "status", "n_readings", "share")
     )
+
+
+def context_lists(notes: DataFrame) -> DataFrame:
+    """Per pollutant, its notes as ordered lists: ``explain``, ``sources``, ``impacts``.
+
+    Each list holds ``struct(position, title, detail)`` sorted by position.  The
+    note table is a small lookup (a few entries per pollutant), so gathering a
+    pollutant's notes into one row is bounded.
+    """
+    note = F.struct("position", "title", "detail")
+
+    def kind(k: str) -> F.Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == k, note)))
+
+    return notes.groupBy("pollutant").agg(
+        kind("explain").alias("explain"),
+        kind("source").alias("sources"),
+        kind("impact").alias("impacts"),
+    )
+
+
+def with_context_lists(kpis: DataFrame, notes: DataFrame) -> DataFrame:
+    """KPI rows with their pollutant's notes attached as ordered lists (empty lists if none)."""
+    lists = context_lists(notes)
+    out = kpis.join(lists, "pollutant", "left")
+    empty = F.array().cast("array<struct<position:int,title:string,detail:string>>")
+    for c in ("explain", "sources", "impacts"):
+        out = out.withColumn(c, F.coalesce(F.col(c), empty))
+    return out
