@@ -39,6 +39,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        # Listing partition folders on a local disk is quicker on the driver
+        # than as a Spark job; remote stores keep Spark's parallel listing.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
