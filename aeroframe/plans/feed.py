@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroframe.operators import feed as feed_ops
 from aeroframe.operators import selection, thresholds, weekly
 from aeroframe.plans import common
-from aeroframe.plans.storage import job_dir, read_table, write_table
+from aeroframe.sources.storage import job_dir, read_table, write_table
 from aeroframe.schema import FEED_SCHEMA, READINGS_SCHEMA
 
 

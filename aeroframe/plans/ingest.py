@@ -14,9 +14,12 @@ from pyspark.sql.types import (
 
 from aeroframe.operators import cleaning, selection, thresholds, weekly
 from aeroframe.plans import common
-from aeroframe.plans.storage import job_dir, read_table, write_table
+from aeroframe.sources.storage import job_dir, read_table, write_table
 from aeroframe.schema import POLLUTANTS, READINGS_SCHEMA
-from aeroframe.sources import csv_files, parquet_files
+from aeroframe.sources import csv_files, incremental, parquet_files
+from aeroframe.sources.mixed import load_mixed_folder
+from aeroframe.sources.sqlite import read_sqlite_readings
+from aeroframe.streaming import raw_files
 
 REJECT_SCHEMA = StructType(
     [
@@ -35,6 +38,11 @@ def clean_into(raw: DataFrame, folder: str) -> tuple[str, str]:
     return readings_path, rejected_path
 
 
+def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine written by ``clean_into``: ``source_file, line_no, reason``."""
+    return read_table(spark, f"{folder}/rejected", REJECT_SCHEMA)
+
+
 def clean_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw exports into the stored readings table, quarantining dropped rows."""
     folder = job_dir(spark, "clean_raw_csv", out_dir)
@@ -113,8 +121,6 @@ def export_selection(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def import_sqlite(spark: SparkSession, sqlite_path: str, out_dir: str | None = None) -> DataFrame:
     """Import readings from the SQLite files at ``sqlite_path`` into a stored Parquet table."""
-    from aeroframe.sources.sqlite import read_sqlite_readings
-
     path = f"{job_dir(spark, 'sqlite_import', out_dir)}/readings"
     write_table(read_sqlite_readings(spark, sqlite_path), path)
     return read_table(spark, path, READINGS_SCHEMA)
@@ -122,8 +128,6 @@ def import_sqlite(spark: SparkSession, sqlite_path: str, out_dir: str | None = N
 
 def load_mixed(spark: SparkSession, folder: str) -> DataFrame:
     """Readings from a folder holding any mix of CSV, Parquet and SQLite files."""
-    from aeroframe.sources.mixed import load_mixed_folder
-
     return load_mixed_folder(spark, folder)
 
 
@@ -134,8 +138,6 @@ def ingest_in_batches(spark: SparkSession, batches, out_dir: str | None = None)
     offering a batch again adds nothing.  The batches are taken in order, as
     they arrive.
     """
-    from aeroframe.sources import incremental
-
     folder = job_dir(spark, "incremental_csv_ingest", out_dir)
     for batch in batches:
         incremental.ingest_batch(spark, batch, folder)
@@ -150,8 +152,6 @@ def stream_clean(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Clean raw files as a stream as they land in ``landing``; return the readings table."""
-    from aeroframe.streaming import raw_files
-
     folder = job_dir(spark, "stream_clean_raw", out_dir)
     stream = raw_files.raw_file_stream(spark, landing, fmt, max_files_per_trigger)
     return raw_files.clean_stream(spark, stream, folder)

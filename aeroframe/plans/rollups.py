@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.operators import downsample, rollup, sampling, selection
 from aeroframe.plans import common
-from aeroframe.plans.storage import job_dir, read_table
+from aeroframe.sources.storage import job_dir, read_table
 from aeroframe.schema import MONTHLY_ROLLUP_SCHEMA, POLLUTANTS
 
 

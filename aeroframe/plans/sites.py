@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.operators import catalog, kpis, quality, selection, thresholds, weekly
 from aeroframe.plans import common
-from aeroframe.plans.storage import stored_table
+from aeroframe.sources.storage import stored_table
 
 
 def _site_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

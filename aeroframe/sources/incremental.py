@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from aeroframe.operators.cleaning import clean_raw, rejected_rows
-from aeroframe.plans.storage import path_exists, read_table, write_table
+from aeroframe.sources.storage import path_exists, read_table, write_table
 from aeroframe.schema import READING_COLUMNS, READINGS_SCHEMA
 
 LEDGER_SCHEMA = StructType([StructField("source_file", StringType())])

@@ -1,4 +1,9 @@
-"""Stored Parquet tables in the shared folder, and partition-scoped merges into them."""
+"""Stored Parquet tables in the shared folder, and partition-scoped merges into them.
+
+Jobs write their results as path-based Parquet tables: a fresh folder per run
+under the session's shared folder unless the caller names one.  Streaming jobs
+merge micro-batches into partitioned tables with ``merge_partitions``.
+"""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe.operators.cleaning import clean_raw, rejected_rows
-from aeroframe.plans.storage import path_exists, read_table, write_table
+from aeroframe.sources.storage import path_exists, read_table, write_table
 from aeroframe.schema import RAW_CSV_HEADERS, RAW_SCHEMA, READING_COLUMNS, READINGS_SCHEMA
 from aeroframe.sources.csv_files import RAW_TEXT_SCHEMA
 from aeroframe.streaming.runner import file_stream, run_batches
