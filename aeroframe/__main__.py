@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master, app_name=f"aeroframe {args.job}")
     result = job(spark, args.path)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.output)

@@ -28,7 +28,7 @@ def build_daily_rollup(spark: SparkSession, data_dir: str, path: str) -> DataFra
         daily.withColumn("month", F.date_format("day", "yyyy-MM"))
         .repartitionByRange(n, "month", "site", "day")
         .sortWithinPartitions("month", "site", "day")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(path)
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.operators import catalog, kpis, quality, selection, thresholds, weekly
+from aeroframe.operators import catalog, kpis, quality, ranking, selection, thresholds, weekly
 from aeroframe.plans import common
 from aeroframe.sources.storage import stored_table
 
@@ -43,20 +43,19 @@ def site_exceedance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites ranked per pollutant by weeks whose site mean exceeded the guideline.
 
     Rank 1 has the most exceedance weeks; ties go to the smaller site in binary
-    order, NULL first.  The ranking window runs over one row per site and
-    pollutant, after all readings have been reduced.
+    order, NULL first.  Ranking runs over one row per site and pollutant, after
+    all readings have been reduced, and is spread over tasks by range
+    partitioning rather than sorting a pollutant's sites in one task.
     """
     w = thresholds.flag_exceedances(_site_weeks(spark, data_dir), common.guidelines(spark, data_dir))
     per_site = w.groupBy("pollutant", "site").agg(
         F.count(F.lit(1)).alias("weeks_with_data"),
         F.count_if(F.col("exceeds")).alias("exceedance_weeks"),
     )
-    order = Window.partitionBy("pollutant").orderBy(
-        F.desc("exceedance_weeks"), F.asc_nulls_first("site")
-    )
-    return per_site.withColumn("rank", F.row_number().over(order)).select(
-        "pollutant", "site", "weeks_with_data", "exceedance_weeks", "rank"
+    ranked = ranking.rank_rows(
+        per_site, "pollutant", [F.desc("exceedance_weeks"), F.asc_nulls_first("site")]
     )
+    return ranked.select("pollutant", "site", "weeks_with_data", "exceedance_weeks", "rank")
 
 
 def site_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

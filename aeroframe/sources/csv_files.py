@@ -57,7 +57,7 @@ def write_raw_csv(readings: DataFrame, path: str) -> None:
         F.col("no2").alias("NO2"),
     )
     (
-        renamed.write.mode("overwrite")
+        renamed.write.mode("errorifexists")
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .csv(path)
@@ -71,7 +71,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     so the export reads back without loss.  Each task writes its own part file.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)

@@ -40,9 +40,10 @@ def ingest_batch(spark: SparkSession, raw_rows: DataFrame, folder: str) -> int:
         return 0
     load_id = f"{summary['n']}x{summary['h']}".replace("-", "n")
     rows = raw_rows.join(new, "source_file", "left_semi")
-    write_table(clean_raw(rows), f"{folder}/readings/load_id={load_id}")
-    write_table(rejected_rows(rows), f"{folder}/rejected/load_id={load_id}")
-    write_table(new, f"{folder}/ledger/load_id={load_id}")
+    # A load run again after an interruption replaces its own partial output.
+    write_table(clean_raw(rows), f"{folder}/readings/load_id={load_id}", mode="overwrite")
+    write_table(rejected_rows(rows), f"{folder}/rejected/load_id={load_id}", mode="overwrite")
+    write_table(new, f"{folder}/ledger/load_id={load_id}", mode="overwrite")
     return int(summary["n"])
 
 

@@ -26,7 +26,7 @@ def write_monthly(readings: DataFrame, path: str, partitions: int | None = None)
     )
     (
         ranged.sortWithinPartitions("month", "site", "datetime")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(path)
     )

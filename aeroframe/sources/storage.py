@@ -22,8 +22,15 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
+    """Write ``df`` as Parquet at ``path``.
+
+    By default an existing ``path`` is an error, so a folder named by a caller
+    is never replaced.  Jobs pass ``mode="overwrite"`` only for output they own
+    and rewrite on purpose: a micro-batch or load run again after a failure,
+    and staging copies.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -135,6 +142,7 @@ def merge_partitions(
     nothing -- so a batch that is run again after a failure gives the same
     table.  If the staging copy of an earlier attempt is complete it is reused,
     which also restores partitions an interrupted overwrite may have left out.
+    Only partitions of ``store`` that the job itself maintains are replaced.
     Returns the touched partition values.
     """
     fields = schema.fieldNames()

@@ -46,8 +46,9 @@ def clean_stream(spark: SparkSession, stream: DataFrame, folder: str) -> DataFra
     """Clean each micro-batch into ``folder/readings``, quarantining drops in ``folder/rejected``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_table(clean_raw(batch), f"{folder}/readings/batch_id={batch_id}")
-        write_table(rejected_rows(batch), f"{folder}/rejected/batch_id={batch_id}")
+        # A batch run again after a failure replaces its own partial output.
+        write_table(clean_raw(batch), f"{folder}/readings/batch_id={batch_id}", mode="overwrite")
+        write_table(rejected_rows(batch), f"{folder}/rejected/batch_id={batch_id}", mode="overwrite")
 
     run_batches(stream, handle, f"{folder}/checkpoint")
     return cleaned_readings(spark, folder)

@@ -13,8 +13,8 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-# Readings with a midnight, a Sunday-to-Monday edge, a gap week, NaN, a
-# negative, missing values and a week spanning two years.
+# Made-up readings with a midnight, a Sunday-to-Monday edge, a gap week, NaN,
+# a negative, missing values and a week spanning two years.
 EDGE_READINGS = [
     (ts("2023-12-31 23:00:00"), "Alder", 99.0, 99.0, 99.0),
     (ts("2024-01-01 00:00:00"), "Alder", 10.0, 45.0, None),
@@ -30,7 +30,8 @@ EDGE_READINGS = [
     (ts("2025-01-01 10:00:00"), "Cedar", 50.0, 150.0, 10.0),
 ]
 
-# Raw CSV rows as read: padded site, 'No data', an empty field, junk time, no site.
+# Raw CSV rows as read, made up for the test and deliberately broken: a padded
+# site, 'No data', an empty field, a junk time and a missing site.
 RAW_ROWS = [
     ("a.csv", 2, "2024-01-01 01:00:00", " Alder ", "12.5", "20", "8"),
     ("a.csv", 3, "2024-01-02", "Alder", "No data", "21", None),
@@ -38,6 +39,7 @@ RAW_ROWS = [
     ("a.csv", 5, "2024-01-03 01:00:00", "", "1", "2", "3"),
 ]
 
+# The same rows as the text of a made-up raw export file.
 RAW_CSV_TEXT = (
     "Date,Site,PM2.5,PM10,NO2\n"
     "2024-01-01 01:00:00, Alder ,12.5,20,8\n"

@@ -11,6 +11,8 @@ BASE = dt.datetime(2024, 3, 4)
 
 
 def skewed_rows(n=3000):
+    # Made-up readings: every third row is the same copy, every third another
+    # reading of one busy site, the rest spread over seven sites.
     rows = []
     copy = (BASE, "Hot Copy Site", 12.5, None, float("nan"))
     for i in range(n):
