@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroframe.operators import feed as feed_ops
 from aeroframe.operators import selection, thresholds, weekly
 from aeroframe.plans import common
+from aeroframe.schema import FEED_SCHEMA
+from aeroframe.sources import readings_store
 from aeroframe.sources.storage import job_dir, read_table, write_table
-from aeroframe.schema import FEED_SCHEMA, READINGS_SCHEMA
 
 
 def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +32,24 @@ def feed_delivery_report(
 
 
 def readings_upsert_from_feed(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the readings: its latest values replace reported site-time pairs.
+    """Merge the feed into the stored readings: its latest values replace reported site-time pairs.
 
-    The merged table is written as a new stored version of the readings;
-    messages without site or time are set aside in a quarantine table.
+    ``store`` names an existing day-partitioned readings store to merge into;
+    without one, the dataset's readings are first loaded into a new store in
+    the job folder.  The merge rewrites only the days the feed reports.
+    Messages without site or time are set aside in a quarantine table.
+    Returns the merged store.
     """
     folder = job_dir(spark, "readings_upsert_from_feed", out_dir)
     f = common.feed(spark, data_dir)
     write_table(feed_ops.without_site_or_time(f), f"{folder}/quarantine")
-    merged = feed_ops.upsert_readings(common.readings(spark, data_dir), f)
-    write_table(merged, f"{folder}/readings")
-    return read_table(spark, f"{folder}/readings", READINGS_SCHEMA)
+    if store is None:
+        store = f"{folder}/readings"
+        readings_store.create_store(common.readings(spark, data_dir), store)
+    readings_store.upsert_feed(spark, store, f, f"{folder}/staging")
+    return readings_store.read_store(spark, store)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
