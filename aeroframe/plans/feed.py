@@ -65,3 +65,10 @@ def live_weekly_trend(
     long = selection.to_long(stored.unionByName(live))
     w = thresholds.flag_exceedances(weekly.weekly_stats(long), common.guidelines(spark, data_dir))
     return w.select(*weekly.WEEKLY_COLUMNS, "guideline", "exceeds")
+
+
+def feed_backlog_report(
+    spark: SparkSession, data_dir: str, hours: int = common.LATE_AFTER_HOURS
+) -> DataFrame:
+    """Per arrival hour: how much the feed delivered and how late it was."""
+    return feed_ops.backlog_by_hour(common.feed(spark, data_dir), hours).orderBy("arrival_hour")

@@ -42,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "monthly_trend": reports.monthly_trend,
     "site_latest_status": reports.site_latest_status,
     "data_capture": reports.data_capture,
+    "daily_exceedance_days": reports.daily_exceedance_days,
     "clean_raw_csv": ingest.clean_raw_csv,
     "raw_reject_report": ingest.raw_reject_report,
     "ingest_file_audit": ingest.ingest_file_audit,
@@ -55,6 +56,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "feed_delivery_report": feed.feed_delivery_report,
     "readings_upsert_from_feed": feed.readings_upsert_from_feed,
     "live_weekly_trend": feed.live_weekly_trend,
+    "feed_backlog_report": feed.feed_backlog_report,
     "stream_feed_ingest": live.stream_feed_ingest,
     "stream_upsert_readings": live.stream_upsert_readings,
     "stream_daily_rollup": live.stream_daily_rollup,

@@ -1,4 +1,4 @@
-"""Further reports over the readings: monthly trend, latest status per site, data capture."""
+"""Further reports over the readings: monthly trend, latest status, data capture, exceedance days."""
 
 from __future__ import annotations
 
@@ -59,3 +59,22 @@ def data_capture(spark: SparkSession, data_dir: str) -> DataFrame:
         in_month.cast("long").alias("hours_in_month"),
         (F.col("n_hours") / in_month).alias("capture_rate"),
     )
+
+
+def daily_exceedance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and pollutant: days with readings, and days whose mean exceeded the guideline.
+
+    Health guidelines are commonly set on 24-hour means, so this counts days
+    rather than weeks.  Daily means come from the same partial state as the
+    daily rollup (total over count).
+    """
+    long = selection.to_long(common.readings(spark, data_dir))
+    days = weekly.with_mean(
+        weekly.partial_stats(long, ["site", "pollutant", F.to_date("datetime").alias("day")])
+    )
+    flagged = thresholds.flag_exceedances(days, common.guidelines(spark, data_dir))
+    return flagged.groupBy("site", "pollutant").agg(
+        F.count(F.lit(1)).alias("days_with_data"),
+        F.count_if(F.col("exceeds")).alias("exceedance_days"),
+        F.max("guideline").alias("guideline"),
+    )

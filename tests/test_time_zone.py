@@ -9,6 +9,8 @@ JOBS = [
     dashboard.weekly_trend,
     dashboard.date_bounds,
     feed.feed_late_rows,
+    feed.feed_backlog_report,
+    reports.daily_exceedance_days,
     reports.data_capture,
     rollups.series_downsample,
 ]
