@@ -37,18 +37,20 @@ def readings_upsert_from_feed(
     """Merge the feed into the stored readings: its latest values replace reported site-time pairs.
 
     ``store`` names an existing day-partitioned readings store to merge into;
-    without one, the dataset's readings are first loaded into a new store in
-    the job folder.  The merge rewrites only the days the feed reports.
-    Messages without site or time are set aside in a quarantine table.
-    Returns the merged store.
+    the merge then rewrites only the days the feed reports.  Without one, the
+    dataset's readings merged with the feed are written, in one pass, as a new
+    store in the job folder, ready for later merges.  Messages without site or
+    time are set aside in a quarantine table.  Returns the merged store.
     """
     folder = job_dir(spark, "readings_upsert_from_feed", out_dir)
     f = common.feed(spark, data_dir)
     write_table(feed_ops.without_site_or_time(f), f"{folder}/quarantine")
     if store is None:
         store = f"{folder}/readings"
-        readings_store.create_store(common.readings(spark, data_dir), store)
-    readings_store.upsert_feed(spark, store, f, f"{folder}/staging")
+        merged = feed_ops.upsert_readings(common.readings(spark, data_dir), f)
+        readings_store.create_store(merged, store)
+    else:
+        readings_store.upsert_feed(spark, store, f, f"{folder}/staging")
     return readings_store.read_store(spark, store)
 
 
