@@ -94,3 +94,33 @@ def parse_measure(text: str | Column) -> Column:
     return F.when(F.lower(t) == "nan", F.lit(float("nan"))).when(
         t.rlike(DECIMAL_PATTERN), t.try_cast("double")
     )
+
+
+EPOCH_DATE = dt.date(1970, 1, 1)
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, with no time zone involved.
+
+    Built from the date and the clock fields, which Spark reads from a
+    ``timestamp_ntz`` as they are; differences of these values are exact
+    durations between wall-clock times even where a session zone would skip or
+    repeat an hour.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(EPOCH_DATE)).cast("long")
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000
+    seconds = (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return days * _MICROS_PER_DAY + clock + seconds
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (wall-clock times, negative if ``end`` is earlier)."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
+
+
+def hours_since_epoch(ts: str | Column) -> Column:
+    """Whole hours from 1970-01-01 00:00 to the hour holding ``ts``, with no time zone involved."""
+    t = _col(ts)
+    return F.datediff(F.to_date(t), F.lit(EPOCH_DATE)).cast("long") * 24 + F.hour(t)

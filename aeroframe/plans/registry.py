@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "site_latest_status": reports.site_latest_status,
     "data_capture": reports.data_capture,
     "daily_exceedance_days": reports.daily_exceedance_days,
+    "rolling_24h_mean": reports.rolling_24h_mean,
     "clean_raw_csv": ingest.clean_raw_csv,
     "raw_reject_report": ingest.raw_reject_report,
     "ingest_file_audit": ingest.ingest_file_audit,
