@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.llm import decision_lists, source_schedule
+from aeroframe.llm import decision_lists, language_spans, packing, source_schedule
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.join(taken, "doc_id", "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    packed = packing.pack_documents(_table(spark, data_dir, "documents"))
+    return packed.withColumn("piece", F.col("piece").cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, by a model that never saw a quarter of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_spans.train_languages(docs.where(~held_out))
+    return language_spans.language_spans(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans"
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeroframe.llm.columns import word_count
+from aeroframe.llm.columns import running_totals, word_count
 from aeroframe.llm.storage import stored
 
 #: Fractional part of the golden ratio, and of 2**20 times it, so that slot numbers far beyond
@@ -53,12 +53,6 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), volume: float = 1.5, mos
     return table.withColumn("target", target).drop("_cap", "_rate")
 
 
-def running_totals(totals: DataFrame, group: str, key: str, size: str) -> DataFrame:
-    """``_before``: the sum of ``size`` over smaller values of ``key`` in the same ``group``."""
-    run = Window.partitionBy(group).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(group, key, F.coalesce(F.sum(size).over(run), F.lit(0)).alias("_before"))
-
-
 def slot_point(slot: Column) -> Column:
     """The golden-ratio point in [0, 1) of a slot number."""
     high = F.shiftright(slot, 20) * F.lit(PHI_STEP)
