@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.llm import decision_lists, language_spans, packing, source_schedule
+from aeroframe.llm import decision_lists, language_spans, packing, repeated_windows, source_schedule
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_spans.language_spans(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans"
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 35 words or more that occur again in the corpus."""
+    kept = repeated_windows.remove_repeated(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
