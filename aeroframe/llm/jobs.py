@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.llm import decision_lists, language_spans, packing, repeated_windows, source_schedule
+from aeroframe.llm import (
+    decision_lists,
+    jaccard_join,
+    language_spans,
+    packing,
+    repeated_windows,
+    source_schedule,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +55,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 35 words or more that occur again in the corpus."""
     kept = repeated_windows.remove_repeated(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of each document."""
+    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
