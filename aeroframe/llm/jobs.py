@@ -9,9 +9,11 @@ from aeroframe.llm import (
     decision_lists,
     jaccard_join,
     language_spans,
+    line_runs,
     packing,
     repeated_windows,
     source_schedule,
+    suffix_tree,
 )
 
 
@@ -60,3 +62,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of each document."""
     return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model that never saw a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = suffix_tree.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without runs of lines that an earlier document already has."""
+    return line_runs.drop_repeated_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_removed", "text"
+    )

@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 8 << 20
+#: As a total: leave the block's own count as it is.
+NO_ANSWER = -1
 _SENT = "bucket bigint, block string, hashes binary, places binary, counts binary"
 
 
@@ -82,9 +84,14 @@ def tally(
     resolve: Callable[[Any, Totals], pa.RecordBatch],
     schema: str,
     return_hashes: bool = False,
+    judge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None,
 ) -> DataFrame:
     """``resolve(notes, totals)`` of every block of ``docs``, as one table of ``schema``.
 
+    ``judge``, if given, sees the sorted hashes of a bucket with their totals and returns what to
+    answer instead (``NO_ANSWER`` for nothing) and which items ``first_seen`` is to count.  Hashes that
+    agree in their upper 32 bits share a bucket.
+
     ``describe`` turns a block of rows into ``Items``.  The rows of ``docs`` must come in the same
     order when a task is repeated, as those of stored tables do.
     """
@@ -118,11 +125,12 @@ def tally(
         order = np.argsort(hashes, kind="stable")
         begins = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
         sums = np.add.reduceat(counts[order], begins)
+        values, counted = judge(hashes[order[begins]], sums) if judge else (sums, sums > 0)
         totals = np.empty_like(counts)
-        totals[order] = np.repeat(sums, np.diff(np.append(begins, len(order))))
+        totals[order] = np.repeat(values, np.diff(np.append(begins, len(order))))
         first = np.zeros(len(order), bool)
-        first[order[begins[sums > 0]]] = True
-        told = (totals != counts) | (return_hashes & (totals > 1))
+        first[order[begins[counted]]] = True
+        told = ((totals != counts) | (return_hashes & (totals > 1))) & (totals != NO_ANSWER)
         at = 0
         for block, own, places, _ in blocks:
             here = slice(at, at := at + len(own) // 8)
