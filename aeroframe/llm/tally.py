@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: As a total: leave the block's own count as it is.
 NO_ANSWER = -1
 _SENT = "bucket bigint, block string, hashes binary, places binary, counts binary"
@@ -95,7 +95,7 @@ def tally(
     ``describe`` turns a block of rows into ``Items``.  The rows of ``docs`` must come in the same
     order when a task is repeated, as those of stored tables do.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def row(bucket: int, block: str, *content: bytes) -> pa.RecordBatch:
         names = [c.split()[0] for c in _SENT.split(", ")]

@@ -16,6 +16,8 @@ _BLANK[[32, *range(9, 14)]] = True
 _SYMBOLS = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWERED = _SYMBOLS.copy()
 _LOWERED[65:91] = _SYMBOLS[97:123]
+#: Texts are hashed in parts of about this size, to bound memory.
+CHUNK_BYTES = 1 << 20
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
@@ -44,11 +46,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: byte positions in ``data``, hashes, and where each text's words begin."""
+    """Hashes of the words of some texts, in order, and where each text's words begin."""
 
-    data: bytes
-    starts: np.ndarray
-    ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
 
@@ -59,12 +58,21 @@ class Words:
         return first, _run_hashes(self.hashes, first, first + length, _WORD_BASE)
 
 
-def hash_words(texts: list[bytes], lower: bool = False) -> Words:
-    """Words are runs of bytes other than ASCII blanks; ``lower`` makes A to Z equal to a to z."""
+def _hash_words(texts: list[bytes], symbols: np.ndarray) -> Words:
     data = b"\n".join([*texts, b""])
     codes = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(_BLANK[codes].astype(np.int8), prepend=1, append=1))
     starts, ends = edges[::2], edges[1::2]
-    hashes = _run_hashes((_LOWERED if lower else _SYMBOLS)[codes], starts, ends, _BYTE_BASE)
     text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, text_starts))
+    hashes = _run_hashes(symbols[codes], starts, ends, _BYTE_BASE)
+    return Words(hashes, np.searchsorted(starts, text_starts))
+
+
+def hash_words(texts: list[bytes], lower: bool = False) -> Words:
+    """Words are runs of bytes other than ASCII blanks; ``lower`` makes A to Z equal to a to z."""
+    symbols = _LOWERED if lower else _SYMBOLS
+    part = np.cumsum([len(t) for t in texts]) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    parts = [_hash_words(texts[a:b], symbols) for a, b in zip(cuts, cuts[1:])]
+    counts = [np.diff(p.bounds) for p in parts]
+    return Words(np.concatenate([p.hashes for p in parts]), np.append(0, np.cumsum(np.concatenate(counts))))
