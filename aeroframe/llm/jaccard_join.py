@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.llm.components import connected_components
-from aeroframe.llm.repeated_windows import distinct_in_order
 from aeroframe.llm.storage import stored
-from aeroframe.llm.tally import Items, Totals, tally
+from aeroframe.llm.tally import Items, Occurrences, Totals, tally
 from aeroframe.llm.word_hashes import hash_words, mixed
 
 #: Documents compared in one task; larger groups are compared part by part.
@@ -55,17 +54,13 @@ def shingle_sets(docs: DataFrame, percent: int, length: int, id_col: str, text_c
         bounds = np.searchsorted(owner, np.arange(len(n_words) + 1))
         sums = np.append(np.uint64(0), np.cumsum(mixed(hashes), dtype=np.uint64))
         signature = sums[bounds[1:]] - sums[bounds[:-1]]
-        distinct, later, leader = distinct_in_order(hashes)
-        counts = np.ones(len(distinct), np.int64) + np.bincount(leader, minlength=len(distinct))
-        notes = (table["_id"].combine_chunks(), bounds, signature, later.astype(np.uint32), leader.astype(np.uint32))
-        return Items(hashes[distinct], counts, notes)
+        places, distinct = Occurrences.of(hashes)
+        counts = np.bincount(places.items(), minlength=len(distinct))
+        return Items(hashes[distinct], counts, (table["_id"].combine_chunks(), bounds, signature, places))
 
     def resolve(notes, totals: Totals) -> pa.RecordBatch:
-        ids, bounds, signature, later, leader = notes
-        place = np.empty(bounds[-1], np.int64)
-        alone = np.ones(bounds[-1], bool)
-        alone[later] = False
-        place[alone], place[later] = np.arange(len(totals.counts)), leader
+        ids, bounds, signature, places = notes
+        place = places.items()
         found, n = totals.counts[place], np.diff(bounds)
         owner = np.repeat(np.arange(len(n)), n)
         shared = np.bincount(owner[found > 1], minlength=len(n))

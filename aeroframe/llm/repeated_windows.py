@@ -14,26 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.tally import Items, Totals, tally
+from aeroframe.llm.tally import Items, Occurrences, Totals, tally
 from aeroframe.llm.word_hashes import hash_words
 
 
-def distinct_in_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of first occurrences, positions of later ones, and for those the number of their first.
-
-    "Number" counts first occurrences in the order of their positions.
-    """
-    order = np.argsort(hashes, kind="stable")
-    new = np.ones(len(hashes), bool)
-    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
-    leader = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(hashes) else order
-    is_first = np.zeros(len(hashes), bool)
-    is_first[order[new]] = True
-    number = np.cumsum(is_first) - 1
-    later = ~new
-    return np.flatnonzero(is_first), order[later], number[leader[later]]
-
-
 def repeated_intervals(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Maximal intervals of repeated words: the id and ``removed``, a list of first word and length.
 
@@ -44,19 +28,13 @@ def repeated_intervals(docs: DataFrame, window: int = 35, id_col: str = "doc_id"
     def describe(table: pa.Table) -> Items:
         words = hash_words([t or b"" for t in table["_text"].cast(pa.binary()).to_pylist()])
         first, hashes = words.runs(window)
-        distinct, later, leader = distinct_in_order(hashes)
-        counts = np.ones(len(distinct), np.int64) + np.bincount(leader, minlength=len(distinct))
-        runs = np.searchsorted(first, words.bounds)
-        return Items(hashes[distinct], counts, (table["_id"].combine_chunks(), runs, later.astype(np.uint32), leader.astype(np.uint32)))
+        found, distinct = Occurrences.of(hashes)
+        counts = np.bincount(found.items(), minlength=len(distinct))
+        return Items(hashes[distinct], counts, (table["_id"].combine_chunks(), np.searchsorted(first, words.bounds), found))
 
     def resolve(notes, totals: Totals) -> pa.RecordBatch:
-        ids, runs, later, leader = notes
-        repeated = np.zeros(runs[-1], bool)
-        alone = np.ones(runs[-1], bool)
-        alone[later] = False
-        repeated[alone] = totals.counts > 1
-        repeated[later] = totals.counts[leader] > 1
-        start = np.flatnonzero(repeated)
+        ids, runs, found = notes
+        start = np.flatnonzero((totals.counts > 1)[found.items()])
         owner = np.searchsorted(runs, start, side="right") - 1
         start = start - runs[owner]
         # A new interval begins where the windows before, of the same text, end earlier.

@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.repeated_windows import distinct_in_order
 from aeroframe.llm.storage import stored
-from aeroframe.llm.tally import NO_ANSWER, Items, Totals, tally, text_blocks
+from aeroframe.llm.tally import NO_ANSWER, Items, Occurrences, Totals, pack, tally, text_blocks, unpack
 from aeroframe.llm.word_hashes import hash_words, mixed
 
 DEPTH = 3
@@ -33,8 +32,9 @@ DIVERGENCE = 20.0
 #: Weight of the root in a kept distribution, in observations.
 SMOOTHING = 1.0
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-#: An item is a word (even) or a context with its next word (odd, the low bits being the next word's).
-_NEXT_BITS = np.uint64(20)
+#: An item is a word (even), or a context (44 bits) with its next word (11 bits) and a 1; the zeros in
+#: between are not sent.
+_CONTEXT_SHIFT, _NEXT_SHIFT = np.uint64(20), np.uint64(9)
 #: Marks the answer for an item of a kept context: 31 bits for its count, 31 for the context's.
 _KEPT, _COUNT = 1 << 62, (1 << 31) - 1
 
@@ -88,7 +88,7 @@ def _kept_contexts(equal: float):
 
     def judge(items: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         step = (items & np.uint64(1)).astype(bool)
-        n, context = totals[step], items[step] >> _NEXT_BITS
+        n, context = totals[step], items[step] >> _CONTEXT_SHIFT
         values = totals.copy()
         if len(n):
             begins = np.flatnonzero(np.diff(context, prepend=~context[:1]))
@@ -123,22 +123,22 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         train, n = table["_train"].to_numpy(), np.diff(words.bounds) + 1
         context, word = _contexts(words.hashes, words.bounds, frequent)
         learned = np.repeat(train, n).astype(np.int64)
-        step = (context >> _NEXT_BITS << _NEXT_BITS) | (word >> np.uint64(45) << np.uint64(1)) | np.uint64(1)
-        kinds, number = np.unique(word & ~np.uint64(1), return_inverse=True)
-        distinct, later, leader = distinct_in_order(step)
-        place = np.full(len(step), -1)
-        place[distinct], place[later] = np.arange(len(distinct)), leader
-        counts = np.append(np.bincount(number, learned, len(kinds)), np.bincount(place, learned, len(distinct)))
-        notes = (table["_id"].combine_chunks(), train, n, number.astype(np.uint32), later.astype(np.uint32), leader.astype(np.uint32))
+        step = (context >> _CONTEXT_SHIFT << _CONTEXT_SHIFT) | (word >> np.uint64(53) << _NEXT_SHIFT) | np.uint64(1)
+        kinds, number, times = np.unique(word & ~np.uint64(1), return_inverse=True, return_counts=True)
+        by_count = np.argsort(-times, kind="stable")  # small numbers for frequent words compress best
+        rank = np.empty_like(by_count)
+        rank[by_count] = np.arange(len(rank))
+        kinds, number = kinds[by_count], rank[number]
+        steps, distinct = Occurrences.of(step)
+        counts = np.append(np.bincount(number, learned, len(kinds)), np.bincount(steps.items(), learned, len(distinct)))
+        notes = (table["_id"].combine_chunks(), train, n, pack(number), steps)
         return Items(np.append(kinds, step[distinct]), counts.astype(np.int64), notes)
 
     def resolve(notes, totals: Totals) -> pa.RecordBatch:
-        ids, train, n, number, later, leader = notes
+        ids, train, n, number, steps = notes
+        number = unpack(number)
         n_kinds = int(number.max()) + 1
-        first = np.ones(len(number), bool)
-        first[later] = False
-        step = np.empty(len(number), np.int64)
-        step[first], step[later] = totals.counts[n_kinds:], totals.counts[n_kinds:][leader]
+        step = totals.counts[n_kinds:][steps.items()]
         count = totals.counts[:n_kinds][number]
         kept, root = step >= _KEPT, np.log10(count + 1.0)
         # Within a kept context the root counts all tokens as distinct, which is never too much.

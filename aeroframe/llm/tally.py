@@ -49,15 +49,66 @@ class Totals:
     hashes: np.ndarray | None
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def _planes(numbers: np.ndarray) -> bytes:
+    """First the low bytes of all numbers, then the next ones, and so on."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _whole(planes: bytes, size: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(f"<u{size}").ravel()
+
+
+def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers in as few bytes as the greatest needs, high bytes apart so that they compress."""
     kind = np.min_scalar_type(int(numbers.max(initial=0)))
-    return bytes([kind.itemsize]) + numbers.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
+    return bytes([kind.itemsize]) + _planes(numbers.astype(kind))
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return _whole(data[1:], data[0]).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Occurrences:
+    """Which positions of a block hold the same item, kept as small steps that compress well."""
+
+    size: int
+    later: np.ndarray
+    leader: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> tuple[Occurrences, np.ndarray]:
+        """The occurrences, and the positions of first ones; items are numbered in their order."""
+        order = np.argsort(hashes, kind="stable")
+        new = np.ones(len(hashes), bool)
+        new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+        first = np.zeros(len(hashes), bool)
+        first[order[new]] = True
+        leader = np.empty(len(hashes), np.int64)
+        leader[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+        later = np.flatnonzero(~first)
+        number = (np.cumsum(first) - 1)[leader[later]]
+        steps = np.diff(later, prepend=0).astype(np.uint32), np.diff(number, prepend=0).astype(np.int32)
+        return cls(len(hashes), *steps), np.flatnonzero(first)
+
+    def items(self) -> np.ndarray:
+        """The number of the item at each position."""
+        later = np.cumsum(self.later, dtype=np.int64)
+        first = np.ones(self.size, bool)
+        first[later] = False
+        number = np.cumsum(first) - 1
+        number[later] = np.cumsum(self.leader, dtype=np.int64)
+        return number
+
+
+def _squeeze(notes: Any) -> bytes:
+    data = pickle.dumps(notes)
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    return np.ascontiguousarray(planes.T).view(f"<u{data[0]}").ravel().astype(np.int64)
+def _restore(data: bytes) -> Any:
+    size = int.from_bytes(data[:8], "little")
+    return pickle.loads(pa.decompress(data[8:], size, codec="zstd", asbytes=True))
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.Table]:
@@ -106,22 +157,22 @@ def tally(
         for n, table in enumerate(text_blocks(batches, text)):
             items, block = describe(table), f"{TaskContext.get().partitionId()}-{n}"
             # Buckets below 0 carry the notes past the counting.
-            yield row(-1 - n % buckets, block, b"", _pack(items.counts), pickle.dumps(items.notes))
+            yield row(-1 - n % buckets, block, b"", pack(items.counts), _squeeze(items.notes))
             bucket = ((items.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(cuts)):
                 own = order[cuts[b] : cuts[b + 1]]
-                places = _pack(np.diff(own, prepend=0))
-                yield row(int(b), block, items.hashes[own].tobytes(), places, _pack(items.counts[own]))
+                places = pack(np.diff(own, prepend=0))
+                yield row(int(b), block, _planes(items.hashes[own]), places, pack(items.counts[own]))
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key[0].as_py() < 0:
             yield from batches
             return
         blocks = [r for batch in batches for r in zip(*(batch[i].to_pylist() for i in range(1, 5)))]
-        hashes = np.concatenate([np.frombuffer(h, np.uint64) for _, h, _, _ in blocks])
-        counts = np.concatenate([_unpack(c) for *_, c in blocks])
+        hashes = np.concatenate([_whole(h, 8).view(np.uint64) for _, h, _, _ in blocks])
+        counts = np.concatenate([unpack(c) for *_, c in blocks])
         order = np.argsort(hashes, kind="stable")
         begins = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
         sums = np.add.reduceat(counts[order], begins)
@@ -135,23 +186,23 @@ def tally(
         for block, own, places, _ in blocks:
             here = slice(at, at := at + len(own) // 8)
             which = told[here]
-            where = np.cumsum(_unpack(places))[which]
-            answer = pickle.dumps((int(first[here].sum()), _pack(totals[here][which])))
-            yield row(0, block, hashes[here][which].tobytes() if return_hashes else b"", _pack(np.diff(where, prepend=0)), answer)
+            where = np.cumsum(unpack(places))[which]
+            answer = pickle.dumps((int(first[here].sum()), pack(totals[here][which])))
+            yield row(0, block, _planes(hashes[here][which]) if return_hashes else b"", pack(np.diff(where, prepend=0)), answer)
 
     def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for batch in batches for r in zip(*(batch[i].to_pylist() for i in (0, 2, 3, 4)))]
-        (counts, notes), = [(_unpack(c), n) for bucket, _, c, n in rows if bucket < 0]
+        (counts, notes), = [(unpack(c), n) for bucket, _, c, n in rows if bucket < 0]
         hashes, first_seen = np.zeros(len(counts) if return_hashes else 0, np.uint64), 0
         for bucket, own, places, told in rows:
             if bucket >= 0:
                 first, totals = pickle.loads(told)
-                where = np.cumsum(_unpack(places))
-                counts[where] = _unpack(totals)
+                where = np.cumsum(unpack(places))
+                counts[where] = unpack(totals)
                 first_seen += first
                 if return_hashes:
-                    hashes[where] = np.frombuffer(own, np.uint64)
-        yield resolve(pickle.loads(notes), Totals(counts, first_seen, hashes if return_hashes else None))
+                    hashes[where] = _whole(own, 8).view(np.uint64)
+        yield resolve(_restore(notes), Totals(counts, first_seen, hashes if return_hashes else None))
 
     sent = docs.mapInArrow(send, _SENT)
     added = sent.groupBy("bucket").applyInArrow(add_up, _SENT)
