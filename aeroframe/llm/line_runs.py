@@ -66,13 +66,15 @@ def drop_repeated_lines(
     id, or further up in the same text.  Adds ``n_lines`` and ``n_removed``.  Null texts stay null.  Ids
     are unique; all other columns pass through.
     """
-    removed = repeated_lines(docs, window, long_line, id_col, text_col).withColumnRenamed("id", "_id")
-    joined = docs.join(removed, docs[id_col] == removed["_id"], "left").drop("_id")
+    # Names that no column of ``docs`` has.
+    removed = repeated_lines(docs, window, long_line, id_col, text_col).toDF("_removed_id", "_removed")
+    joined = docs.join(removed, docs[id_col] == removed["_removed_id"], "left")
     lines = F.split(F.col(text_col), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
     text = let(lines, lambda x: F.concat_ws("\n", F.transform(kept, lambda i: F.get(x, i))))
+    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(text).alias(text_col)
     return joined.select(
-        *(F.when(F.col("removed").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_col else F.col(c) for c in docs.columns),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        *(text if c == text_col else F.col(c) for c in docs.columns),
+        F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).alias("n_removed"),
     )
