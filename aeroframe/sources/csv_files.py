@@ -29,6 +29,7 @@ def read_raw_csv(spark: SparkSession, path: str, glob: str | None = None) -> Dat
     reader = (
         spark.read.schema(RAW_TEXT_SCHEMA)
         .option("header", True)
+        .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
@@ -59,6 +60,7 @@ def write_raw_csv(readings: DataFrame, path: str) -> None:
     (
         renamed.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .csv(path)
     )
@@ -73,6 +75,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -85,6 +88,7 @@ def read_export_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -43,8 +43,13 @@ _ARROW_SCHEMA = pa.schema(
 
 
 def sqlite_files(path: str) -> list[str]:
-    """The SQLite files at ``path``: the file itself, or those below a folder."""
+    """The SQLite files at ``path``: the file itself, or those below a folder.
+
+    SQLite opens files by local path, so a path that is not there is an error.
+    """
     local = path.removeprefix("file:")
+    if not os.path.exists(local):
+        raise FileNotFoundError(f"no local file or folder for SQLite to read: {path}")
     if os.path.isfile(local):
         return [local]
     found = []

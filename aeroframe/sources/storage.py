@@ -67,6 +67,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

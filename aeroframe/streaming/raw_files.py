@@ -32,7 +32,7 @@ def raw_file_stream(
     if fmt == "parquet":
         return file_stream(spark, landing, RAW_SCHEMA, "parquet", max_files_per_trigger, opts)
     if fmt == "csv":
-        opts.update({"header": "true", "multiLine": "true", "pathGlobFilter": "*.csv"})
+        opts.update({"header": "true", "multiLine": "true", "escape": '"', "pathGlobFilter": "*.csv"})
         s = file_stream(spark, landing, RAW_TEXT_SCHEMA, "csv", max_files_per_trigger, opts)
         return s.select(
             F.col("_metadata.file_name").alias("source_file"),
