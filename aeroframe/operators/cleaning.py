@@ -24,7 +24,6 @@ from pyspark.sql.types import StringType
 
 from aeroframe.functions.shipping import ship_by_value
 from aeroframe.functions.columns import parse_measure, parse_reading_time, trim_blanks
-from aeroframe.schema import READING_COLUMNS
 
 ship_by_value(sys.modules[__name__])
 
@@ -36,17 +35,17 @@ RAW_FIELDS = ("date_raw", "site_raw", "pm25_raw", "pm10_raw", "no2_raw")
 def parse_raw(raw: DataFrame) -> DataFrame:
     """Raw rows with parsed ``datetime, site, pm25, pm10, no2`` and a drop ``reason``.
 
-    ``reason`` is NULL for rows that cleaning keeps.
+    ``reason`` is NULL for rows that cleaning keeps.  Further ``*_raw`` columns
+    are parsed as measures too.
     """
     site = trim_blanks("site_raw")
+    texts = [c for c in raw.columns if c.endswith("_raw") and c not in ("date_raw", "site_raw")]
     parsed = raw.select(
         "source_file",
         "line_no",
         parse_reading_time("date_raw").alias("datetime"),
         site.alias("site"),
-        parse_measure("pm25_raw").alias("pm25"),
-        parse_measure("pm10_raw").alias("pm10"),
-        parse_measure("no2_raw").alias("no2"),
+        *[parse_measure(c).alias(c.removesuffix("_raw")) for c in texts],
     )
     reason = F.when(F.col("datetime").isNull(), F.lit(BAD_DATE)).when(
         F.col("site").isNull() | (F.col("site") == ""), F.lit(MISSING_SITE)
@@ -55,8 +54,8 @@ def parse_raw(raw: DataFrame) -> DataFrame:
 
 
 def clean_raw(raw: DataFrame) -> DataFrame:
-    """The readings that survive cleaning: ``datetime, site, pm25, pm10, no2``."""
-    return parse_raw(raw).where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    """The readings that survive cleaning: ``datetime, site`` and the measures."""
+    return parse_raw(raw).where(F.col("reason").isNull()).drop("source_file", "line_no", "reason")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

@@ -36,6 +36,21 @@ def pollutant_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_pollutant_notes(spark, tables.table_path(data_dir, "pollutant_notes"))
 
 
+def period_guidelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limits per pollutant: ``pollutant, guideline_24h, guideline_annual``."""
+    return spark.read.parquet(tables.table_path(data_dir, "period_guidelines"))
+
+
+def sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed sites: ``site_id, display_name, site_type, latitude, longitude``."""
+    return spark.read.parquet(tables.table_path(data_dir, "sites"))
+
+
+def site_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names, as readings give them, of each listed site: ``name, site_id``."""
+    return spark.read.parquet(tables.table_path(data_dir, "site_names"))
+
+
 def raw_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_raw_measurements(spark, tables.table_path(data_dir, "raw_measurements"))
 

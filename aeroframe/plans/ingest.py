@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DoubleType,
@@ -15,7 +17,7 @@ from pyspark.sql.types import (
 from aeroframe.operators import cleaning, selection, thresholds, weekly
 from aeroframe.plans import common
 from aeroframe.sources.storage import job_dir, read_table, write_table
-from aeroframe.schema import POLLUTANTS, READINGS_SCHEMA
+from aeroframe.schema import POLLUTANTS, RAW_CSV_HEADERS, READINGS_SCHEMA
 from aeroframe.sources import csv_files, incremental, parquet_files
 from aeroframe.sources.mixed import load_mixed_folder
 from aeroframe.sources.sqlite import read_sqlite_readings
@@ -105,20 +107,37 @@ EXPORT_SCHEMA = StructType(
 )
 
 
-def export_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The standard selection exported as CSV with a header, then read back with its types."""
-    sel = selection.select_readings(
-        common.readings(spark, data_dir),
-        POLLUTANTS,
-        common.SELECTED_SITES,
-        common.YEAR_START,
-        common.YEAR_END,
-    )
+def export_selection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pollutants: Iterable[str] = POLLUTANTS,
+    sites: Iterable[str] = common.SELECTED_SITES,
+    start: str | None = common.YEAR_START,
+    end: str | None = common.YEAR_END,
+) -> DataFrame:
+    """A selection exported as CSV with a header, then read back with its types."""
+    sel = selection.select_readings(common.readings(spark, data_dir), pollutants, sites, start, end)
     path = f"{job_dir(spark, 'export_selection', out_dir)}/export"
     csv_files.export_csv(sel, path)
     return csv_files.read_export_csv(spark, path, EXPORT_SCHEMA)
 
 
+def pollutant_trend_from_csv(
+    spark: SparkSession, folder: str, guidelines: DataFrame, extra: dict[str, str]
+) -> DataFrame:
+    """Weekly statistics per site from CSV exports that hold further pollutants.
+
+    ``extra`` maps each new pollutant's header to its name, such as
+    ``{"SO2": "so2"}``; ``guidelines`` may have a limit for it.
+    """
+    headers = {**RAW_CSV_HEADERS, **{header: f"{name}_raw" for header, name in extra.items()}}
+    readings = cleaning.clean_raw(csv_files.read_raw_csv(spark, folder, headers=headers))
+    long = selection.to_long(readings, [*POLLUTANTS, *extra.values()])
+    w = thresholds.flag_exceedances(weekly.weekly_stats(long, ["site"]), guidelines)
+    return w.select("site", *weekly.WEEKLY_COLUMNS, "guideline", "exceeds")
+
+
 def import_sqlite(spark: SparkSession, sqlite_path: str, out_dir: str | None = None) -> DataFrame:
     """Import readings from the SQLite files at ``sqlite_path`` into a stored Parquet table."""
     path = f"{job_dir(spark, 'sqlite_import', out_dir)}/readings"

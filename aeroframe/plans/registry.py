@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from aeroframe.plans import dashboard, feed, ingest, live, reports, rollups, sites
+from aeroframe.plans import dashboard, feed, ingest, listed_sites, live, reports, rollups, sites
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "weekly_trend": dashboard.weekly_trend,
@@ -44,6 +44,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "data_capture": reports.data_capture,
     "daily_exceedance_days": reports.daily_exceedance_days,
     "rolling_24h_mean": reports.rolling_24h_mean,
+    "typical_week": reports.typical_week,
+    "site_yearly_change": reports.site_yearly_change,
+    "site_status_runs": reports.site_status_runs,
+    "annual_site_summary": listed_sites.annual_site_summary,
+    "neighbour_comparison": listed_sites.neighbour_comparison,
+    "merged_readings": listed_sites.merged_readings,
+    "roadside_comparison_export": listed_sites.roadside_comparison_export,
     "clean_raw_csv": ingest.clean_raw_csv,
     "raw_reject_report": ingest.raw_reject_report,
     "ingest_file_audit": ingest.ingest_file_audit,

@@ -1,4 +1,4 @@
-"""Further reports over the readings: monthly trend, latest status, data capture, exceedance days."""
+"""Further reports over the readings: trends, typical weeks, status, capture and exceedance days."""
 
 from __future__ import annotations
 
@@ -106,3 +106,51 @@ def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         count.alias("n_readings_24h"),
         (total / count).alias("mean_24h"),
     )
+
+
+def typical_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per site, pollutant, weekday (1 for Monday) and hour, to show rush hours."""
+    long = selection.to_long(common.readings(spark, data_dir))
+    return long.groupBy(
+        "site", "pollutant",
+        (F.weekday("datetime") + 1).alias("weekday"), F.hour("datetime").alias("hour"),
+    ).agg(F.avg("value").alias("mean_value"), F.count("value").alias("n_readings"))
+
+
+def site_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change per year at each site: the median over equal calendar months of different years.
+
+    Months are joined to later years' months of the same site, so a site adds
+    a few pairs per year of its record, however many readings it has.
+    """
+    long = selection.to_long(common.readings(spark, data_dir))
+    keys = ["site", "pollutant", F.month("datetime").alias("month"), F.year("datetime").alias("year")]
+    months = weekly.with_mean(weekly.partial_stats(long, keys)).groupBy("site", "pollutant", "month").agg(
+        F.collect_list(F.struct("year", "mean_value")).alias("years")
+    )
+    pairs = months.select("site", "pollutant", "years", F.explode("years").alias("a")).select(
+        "site", "pollutant", "a", F.explode("years").alias("b")
+    ).where("a.year < b.year")
+    change = (F.col("b.mean_value") - F.col("a.mean_value")) / (F.col("b.year") - F.col("a.year"))
+    return pairs.groupBy("site", "pollutant").agg(
+        F.count("*").alias("n_pairs"), F.median(change).alias("change_per_year")
+    )
+
+
+def site_status_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days in one status band, per site and pollutant.
+
+    Within one status, a run's days minus their positions are the same date.
+    The window runs over daily means, whose number is bounded by the time span.
+    """
+    long = selection.to_long(common.readings(spark, data_dir))
+    days = weekly.with_mean(
+        weekly.partial_stats(long, ["site", "pollutant", F.to_date("datetime").alias("day")])
+    )
+    banded = thresholds.classify(days, "mean_value", common.status_bands(spark, data_dir))
+    keys = ["site", "pollutant", "status", "color"]
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("day"))
+    runs = banded.select(*keys, "day", F.date_sub("day", position).alias("run")).groupBy(*keys, "run").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count("*").alias("n_days")
+    )
+    return runs.select("site", "pollutant", "start_day", "end_day", "n_days", "status", "color")

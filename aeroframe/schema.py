@@ -119,14 +119,15 @@ def check_pollutants(
     """Return the pollutant names as a tuple, rejecting any that is not a measure column.
 
     Names are interpolated into column references, so they are validated against
-    the known measures and, when ``df`` is given, against its columns too.
+    the numeric columns of ``df`` or, without one, the usual measures.
     """
     names = (pollutants,) if isinstance(pollutants, str) else tuple(pollutants)
     if not names:
         raise ValueError("at least one pollutant is required")
-    available = set(POLLUTANTS)
-    if df is not None:
-        available &= set(df.columns)
+    if df is None:
+        available = set(POLLUTANTS)
+    else:
+        available = {f.name for f in df.schema.fields if isinstance(f.dataType, DoubleType)}
     bad = [p for p in names if p not in available]
     if bad:
         raise ValueError(f"not a measure column: {', '.join(map(repr, bad))}")

@@ -1,47 +1,97 @@
 """Raw CSV exports and CSV exports of selections.
 
-Raw exports have the header ``Date,Site,PM2.5,PM10,NO2``.  They are read with
-every field as text, mapped by position to ``date_raw, site_raw, pm25_raw,
-pm10_raw, no2_raw`` (the dotted header ``PM2.5`` would otherwise read as a
-nested field), and parsed later by the cleaning rules.
+Raw exports have a header such as ``Date,Site,PM2.5,PM10,NO2``.  Columns are
+found by their names, in each file for itself, so files may order them
+differently or lack a measure.  Every field is read as text (``date_raw,
+site_raw, pm25_raw, pm10_raw, no2_raw``) and parsed later by the cleaning rules.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from aeroframe.functions.shipping import ship_by_value
 from aeroframe.schema import RAW_CSV_HEADERS
 
-RAW_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in RAW_CSV_HEADERS.values()])
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
-def read_raw_csv(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Raw CSV rows as text with ``source_file`` (the file name) and ``line_no``.
+ship_by_value(sys.modules[__name__])
 
-    Files may hold quoted fields spanning lines, so they are read in multi-line
-    mode (one task per file).  Spark's reader does not report line numbers,
-    so ``line_no`` is NULL here; tables of raw rows that carry them are read
-    with ``sources.tables.load_raw_measurements``.
+# Fields are read by position before their file's header names them.
+MAX_COLUMNS = 32
+POSITIONS = StructType([StructField(f"field_{i}", StringType()) for i in range(MAX_COLUMNS)])
+REQUIRED_HEADERS = ("Date", "Site")
+# Quoted fields may span lines, so a file is read by one task.
+RAW_CSV_OPTIONS = {
+    "header": "false", "escape": '"', "multiLine": "true", "recursiveFileLookup": "true",
+}
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# What the reader puts in place of fields with nothing in them, before turning it into NULL.
+MISSING_FIELD = "\0"
+
+
+def _named_fields(headers: Mapping[str, str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over batches of ``path, file name, fields...`` that arranges fields by header."""
+
+    def places(path: str, header: list[str | None]) -> list[int | None]:
+        found = {(name or "").strip("\ufeff \t"): i for i, name in reversed(list(enumerate(header)))}
+        missing = [name for name in REQUIRED_HEADERS if name not in found]
+        if missing:
+            raise ValueError(f"{path} has no column {' or '.join(missing)} among its first {len(header)}")
+        return [found.get(name) for name in headers]
+
+    def arrange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, order = None, []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            runs = pc.run_end_encode(batch.column(0))
+            start = 0
+            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                rows = batch.slice(start, end - start)
+                start = end
+                if path != current:
+                    current, order = path, places(path, [c[0].as_py() for c in rows.columns[2:]])
+                    rows = rows.slice(1)
+                fields = [pa.nulls(rows.num_rows, pa.string()) if i is None else rows.column(i + 2) for i in order]
+                yield pa.RecordBatch.from_arrays([rows.column(1), *fields], ["source_file", *headers.values()])
+
+    return arrange
+
+
+def name_fields(rows: DataFrame, headers: Mapping[str, str] = RAW_CSV_HEADERS) -> DataFrame:
+    """Rows read by position, header rows included, as raw rows with named columns.
+
+    ``headers`` maps header names to column names.  A file without ``Date`` or
+    ``Site`` is an error; other missing columns are NULL.  Spark's reader does
+    not report line numbers, so ``line_no`` is NULL.
     """
-    reader = (
-        spark.read.schema(RAW_TEXT_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-    )
+    placed = rows.select("_metadata.file_path", "_metadata.file_name", *POSITIONS.fieldNames())
+    schema = ", ".join(f"`{c}` string" for c in ("source_file", *headers.values()))
+    named = placed.mapInArrow(_named_fields(headers), schema)
+    return named.select("source_file", F.lit(None).cast("int").alias("line_no"), *headers.values())
+
+
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    glob: str | None = None,
+    headers: Mapping[str, str] = RAW_CSV_HEADERS,
+) -> DataFrame:
+    """Raw CSV rows as text with ``source_file`` (the file name) and ``line_no`` (NULL).
+
+    ``headers`` names further pollutants' columns, such as ``{"SO2": "so2_raw"}``
+    besides the usual ones; see ``name_fields``.
+    """
+    reader = spark.read.schema(POSITIONS).options(**RAW_CSV_OPTIONS)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(path)
-    return df.select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.lit(None).cast("int").alias("line_no"),
-        *RAW_CSV_HEADERS.values(),
-    )
+    return name_fields(reader.csv(path), headers)
 
 
 def write_raw_csv(readings: DataFrame, path: str) -> None:
@@ -84,11 +134,17 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_export_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by ``export_csv`` back with the given types."""
+    """Read a folder written by ``export_csv`` back with the given types.
+
+    Names with line breaks, quotes, commas or outer blanks come back unchanged,
+    and an empty name (written as ``""``) stays apart from NULL (nothing).
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", MISSING_FIELD)
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -1,24 +1,33 @@
 """Ingesting raw files in arrival batches, each file name once.
 
-A ledger table records which file names were ingested.  Each batch ingests
-only files missing from the ledger: their rows are cleaned and appended to the
-readings table, dropped rows go to the quarantine, and the file names are added
-to the ledger last.  The load is named by a fingerprint of its set of new file
-names, so a batch run again after a failure overwrites its own partial output
-instead of adding a second copy.
+A ledger table records which file names were ingested, and by which load.  Each
+batch ingests only files missing from the ledger: their rows are cleaned into
+the readings table, dropped rows go to the quarantine, and the file names are
+added to the ledger last.  Only loads in the ledger are read, so what a stopped
+load left behind never counts, whichever files are offered next.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from aeroframe.operators.cleaning import clean_raw, rejected_rows
 from aeroframe.sources.storage import path_exists, read_table, write_table
-from aeroframe.schema import READING_COLUMNS, READINGS_SCHEMA
+from aeroframe.schema import READINGS_SCHEMA
 
-LEDGER_SCHEMA = StructType([StructField("source_file", StringType())])
+LOAD_ID = StructField("load_id", StringType())
+LEDGER_SCHEMA = StructType([StructField("source_file", StringType()), LOAD_ID])
+REJECTED_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("reason", StringType()),
+    ]
+)
 
 
 def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,24 +41,33 @@ def ingest_batch(spark: SparkSession, raw_rows: DataFrame, folder: str) -> int:
     """Ingest the files of ``raw_rows`` not yet in the ledger; return how many were new."""
     files = raw_rows.select("source_file").distinct()
     new = files.join(ingested_files(spark, folder), "source_file", "left_anti")
-    summary = new.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("source_file").cast("decimal(38,0)")).alias("h"),
-    ).collect()[0]
-    if summary["n"] == 0:
+    n_new = new.count()
+    if n_new == 0:
         return 0
-    load_id = f"{summary['n']}x{summary['h']}".replace("-", "n")
+    load_id = f"load-{uuid.uuid4().hex}"
     rows = raw_rows.join(new, "source_file", "left_semi")
-    # A load run again after an interruption replaces its own partial output.
-    write_table(clean_raw(rows), f"{folder}/readings/load_id={load_id}", mode="overwrite")
-    write_table(rejected_rows(rows), f"{folder}/rejected/load_id={load_id}", mode="overwrite")
-    write_table(new, f"{folder}/ledger/load_id={load_id}", mode="overwrite")
-    return int(summary["n"])
+    write_table(clean_raw(rows), f"{folder}/readings/load_id={load_id}")
+    write_table(rejected_rows(rows), f"{folder}/rejected/load_id={load_id}")
+    # One file appears whole or not at all, and so does the load.
+    write_table(new.select("source_file").coalesce(1), f"{folder}/ledger/load_id={load_id}")
+    return n_new
+
+
+def _recorded(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
+    """Rows of ``table`` from the loads in the ledger."""
+    path = f"{folder}/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = read_table(spark, path, StructType([*schema.fields, LOAD_ID]))
+    loads = ingested_files(spark, folder).select("load_id").distinct()
+    return rows.join(loads, "load_id", "left_semi").select(*schema.fieldNames())
 
 
 def ingested_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The readings table built by the batches so far."""
-    path = f"{folder}/readings"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], READINGS_SCHEMA)
-    return read_table(spark, path, READINGS_SCHEMA).select(*READING_COLUMNS)
+    return _recorded(spark, folder, "readings", READINGS_SCHEMA)
+
+
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the batches so far: ``source_file, line_no, reason``."""
+    return _recorded(spark, folder, "rejected", REJECTED_SCHEMA)

@@ -7,6 +7,7 @@ merge micro-batches into partitioned tables with ``merge_partitions``.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,23 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def build_once(spark: SparkSession, folder: str, build: Callable[[str], object]) -> str:
+    """Path below ``folder`` of the table that ``build(path)`` completed, built now if none was.
+
+    Every attempt writes to a new path, so a stopped one is left aside and
+    never stands in the way of the next.
+    """
+    if path_exists(spark, folder):
+        fs, hpath = _fs_and_path(spark, folder)
+        attempts = sorted(f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(hpath))
+        for attempt in attempts:
+            if committed(spark, attempt):
+                return attempt
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build(path)
+    return path
+
+
 def stored_partitions(spark: SparkSession, store: str, column: str) -> set[str]:
     """Values of ``column`` that have a partition folder in ``store`` (one directory listing)."""
     if not path_exists(spark, store):
@@ -147,10 +165,12 @@ def merge_partitions(
     nothing -- so a batch that is run again after a failure gives the same
     table.  If the staging copy of an earlier attempt is complete it is reused,
     which also restores partitions an interrupted overwrite may have left out.
+    A staging copy made by this call is removed once it is in the store.
     Only partitions of ``store`` that the job itself maintains are replaced.
     Returns the touched partition values.
     """
     fields = schema.fieldNames()
+    made_here = not path_exists(spark, staging)
     if not committed(spark, staging):
         touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
         if not touched:
@@ -165,4 +185,7 @@ def merge_partitions(
     staged = read_table(spark, staging, schema)
     touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
     write_partitions(staged, store, partition_col, spread=spread)
+    if made_here:
+        fs, hpath = _fs_and_path(spark, staging)
+        fs.delete(hpath, True)
     return touched

@@ -10,12 +10,11 @@ done, so a restart neither loses nor repeats a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeroframe.operators.cleaning import clean_raw, rejected_rows
 from aeroframe.sources.storage import path_exists, read_table, write_table
-from aeroframe.schema import RAW_CSV_HEADERS, RAW_SCHEMA, READING_COLUMNS, READINGS_SCHEMA
-from aeroframe.sources.csv_files import RAW_TEXT_SCHEMA
+from aeroframe.schema import RAW_SCHEMA, READING_COLUMNS, READINGS_SCHEMA
+from aeroframe.sources.csv_files import POSITIONS, RAW_CSV_OPTIONS, name_fields
 from aeroframe.streaming.runner import file_stream, run_batches
 
 
@@ -25,20 +24,15 @@ def raw_file_stream(
     """Raw rows of the files landing in ``landing``.
 
     ``parquet`` landing files carry raw rows with ``source_file`` and
-    ``line_no``; ``csv`` files are raw exports (header ``Date,Site,PM2.5,PM10,
-    NO2``), named by their file and without line numbers.
+    ``line_no``; ``csv`` files are raw exports, their columns found by
+    header name, named by their file and without line numbers.
     """
     opts = {"recursiveFileLookup": "true"}
     if fmt == "parquet":
         return file_stream(spark, landing, RAW_SCHEMA, "parquet", max_files_per_trigger, opts)
     if fmt == "csv":
-        opts.update({"header": "true", "multiLine": "true", "escape": '"', "pathGlobFilter": "*.csv"})
-        s = file_stream(spark, landing, RAW_TEXT_SCHEMA, "csv", max_files_per_trigger, opts)
-        return s.select(
-            F.col("_metadata.file_name").alias("source_file"),
-            F.lit(None).cast("int").alias("line_no"),
-            *RAW_CSV_HEADERS.values(),
-        )
+        opts = {**RAW_CSV_OPTIONS, "pathGlobFilter": "*.csv"}
+        return name_fields(file_stream(spark, landing, POSITIONS, "csv", max_files_per_trigger, opts))
     raise ValueError(f"unsupported landing format: {fmt!r}")
 
 

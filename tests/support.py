@@ -15,6 +15,9 @@ TABLES = (
     "guidelines",
     "status_bands",
     "pollutant_notes",
+    "period_guidelines",
+    "sites",
+    "site_names",
 )
 
 

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from aeroframe.plans import live
-from aeroframe.sources.csv_files import read_raw_csv
+from aeroframe.plans import ingest, live
+from aeroframe.sources.csv_files import export_csv, read_export_csv, read_raw_csv
 from aeroframe.sources.sqlite import read_sqlite_readings
 from aeroframe.sources.tables import table_path
 
@@ -30,3 +30,34 @@ def test_doubled_quotes_stay_in_their_field(spark, scratch):
 def test_missing_sqlite_path_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="no local file or folder"):
         read_sqlite_readings(spark, f"{scratch}/nothing").count()
+
+
+def test_export_keeps_odd_names(spark, scratch):
+    names = ["a\nb", "a\r\nb", "", None, " x ", 'q"q', "a,b", "\\", '"', "NULL"]
+    rows = spark.createDataFrame(list(enumerate(names)), "n int, site string")
+    export_csv(rows, f"{scratch}/export")
+    back = read_export_csv(spark, f"{scratch}/export", rows.schema).collect()
+    assert sorted((r.n, r.site) for r in back) == list(enumerate(names))
+
+
+def test_columns_are_found_by_header_in_each_file(spark, scratch):
+    files = {
+        "a.csv": 'Date,Site,NO2,PM10,PM2.5\n2024-01-01,"two\nlines",1,2,3\n',
+        "b.csv": "SO2,PM2.5,Site,Date\n9,4,B,2024-01-02\n8,5,C,2024-01-03\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    want = [("a.csv", "two\nlines", "3", "2", "1"), ("b.csv", "B", "4", None, None), ("b.csv", "C", "5", None, None)]
+    columns = ["source_file", "site_raw", "pm25_raw", "pm10_raw", "no2_raw"]
+    assert sorted(tuple(r) for r in read_raw_csv(spark, scratch).select(columns).collect()) == want
+    streamed = ingest.stream_clean(spark, scratch, f"{scratch}/job", fmt="csv", max_files_per_trigger=1)
+    assert sorted((r.site, r.pm25) for r in streamed.collect()) == [("B", 4.0), ("C", 5.0), ("two\nlines", 3.0)]
+
+
+def test_file_without_a_site_column_is_an_error(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write("Date,PM2.5\n2024-01-01,3\n")
+    with pytest.raises(Exception, match="has no column Site"):
+        read_raw_csv(spark, scratch).collect()

@@ -20,7 +20,7 @@ def test_batches_with_repeats_equal_one_clean(spark, scratch):
     got = ingest.ingest_in_batches(spark, [batches[0], batches[1], batches[0], batches[2], batches[1]], scratch)
     assert_same_rows(*spark_rows(got), *spark_rows(cleaning.clean_raw(raw)))
     ledger = incremental.ingested_files(spark, scratch)
-    assert ledger.count() == len(files) == ledger.distinct().count()
+    assert ledger.count() == len(files) == ledger.select("source_file").distinct().count()
 
 
 def test_rerun_after_interrupted_batch_adds_no_duplicates(spark, scratch):
@@ -36,6 +36,18 @@ def test_rerun_after_interrupted_batch_adds_no_duplicates(spark, scratch):
     assert_same_rows(*spark_rows(got), *spark_rows(cleaning.clean_raw(raw)))
 
 
+def test_stopped_load_does_not_count_when_other_files_come_along(spark, scratch):
+    raw = common.raw_measurements(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    first = raw.select("source_file").distinct().orderBy("source_file").first()[0]
+    incremental.ingest_batch(spark, raw.where(F.col("source_file") == first), scratch)
+    # Simulate a stop before the ledger was written.
+    os.rename(os.path.join(scratch, "ledger"), os.path.join(scratch, "unwritten"))
+    incremental.ingest_batch(spark, raw, scratch)
+    assert_same_rows(*spark_rows(incremental.ingested_readings(spark, scratch)), *spark_rows(cleaning.clean_raw(raw)))
+    rejects = incremental.ingest_rejects(spark, scratch)
+    assert_same_rows(*spark_rows(rejects), *spark_rows(cleaning.rejected_rows(raw)))
+
+
 def test_csv_landing_stream_restart(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
