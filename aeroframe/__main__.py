@@ -1,6 +1,7 @@
 """Run a named job from the command line.
 
     python -m aeroframe weekly_trend /data/air --output /data/out/weekly --format parquet
+    python -m aeroframe site_comparison /data/air --set 'sites=["Birmingham"]' --set start=2024-01-01
     python -m aeroframe load_mixed /data/incoming --show 20
     python -m aeroframe --list
 """
@@ -8,6 +9,8 @@
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -16,6 +19,17 @@ from aeroframe.plans.registry import JOBS, PATH_JOBS
 from aeroframe.session import build_session
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """``name=value``, the value being JSON or, failing that, plain text."""
+    name, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="aeroframe", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -25,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument(
+        "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE",
+        help="a parameter of the job, such as start=2024-01-01 or sites='[\"Birmingham\"]'",
+    )
     args = parser.parse_args(argv)
 
     if args.list:
@@ -35,10 +53,14 @@ def main(argv: list[str] | None = None) -> int:
     job = JOBS.get(args.job) or PATH_JOBS.get(args.job)
     if job is None:
         parser.error(f"unknown job {args.job!r}; see --list")
+    parameters = dict(args.set)
+    known = list(inspect.signature(job).parameters)[2:]
+    if not parameters.keys() <= set(known):
+        parser.error(f"parameters of {args.job}: {', '.join(known) or 'none'}")
 
     already_running = SparkSession.getActiveSession() is not None
     spark = build_session(master=args.master, app_name=f"aeroframe {args.job}")
-    result = job(spark, args.path)
+    result = job(spark, args.path, **parameters)
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

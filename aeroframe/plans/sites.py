@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe.operators import catalog, kpis, quality, ranking, selection, thresholds, weekly
 from aeroframe.plans import common
+from aeroframe.schema import POLLUTANTS
 from aeroframe.sources.storage import stored_table
 
 
@@ -15,9 +19,17 @@ def _site_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.with_mean(weekly.weekly_partials(long, by=["site"]))
 
 
-def site_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly statistics per site and pollutant over the whole table, with exceedance flags."""
-    w = thresholds.flag_exceedances(_site_weeks(spark, data_dir), common.guidelines(spark, data_dir))
+def site_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    sites: Iterable[str] = (),
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+) -> DataFrame:
+    """Weekly statistics per site and pollutant, with exceedance flags; by default of all readings."""
+    long = selection.select_readings(common.readings(spark, data_dir), POLLUTANTS, sites, start, end)
+    weeks = weekly.with_mean(weekly.weekly_partials(long, by=["site"]))
+    w = thresholds.flag_exceedances(weeks, common.guidelines(spark, data_dir))
     return w.select("site", *weekly.WEEKLY_COLUMNS, "guideline", "exceeds")
 
 
@@ -29,9 +41,15 @@ def site_weekly_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def site_kpi_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overall figures per site and pollutant, with the site's exceedance weeks."""
-    long = selection.to_long(common.readings(spark, data_dir))
+def site_kpi_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    sites: Iterable[str] = (),
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+) -> DataFrame:
+    """Overall figures per site and pollutant, with the site's exceedance weeks; by default of all readings."""
+    long = selection.select_readings(common.readings(spark, data_dir), POLLUTANTS, sites, start, end)
     k = kpis.kpi_summary(long, common.guidelines(spark, data_dir), by=["site"])
     return k.select(
         "site", "pollutant", "mean_value", "min_value", "max_value", "n_readings",
