@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import feed as feed_ops
 from aeroframe.operators import selection, thresholds, weekly
 from aeroframe.plans import common
-from aeroframe.schema import FEED_SCHEMA
+from aeroframe.schema import FEED_COLUMNS, FEED_SCHEMA
 from aeroframe.sources import readings_store
 from aeroframe.sources.storage import job_dir, read_table, write_table
 
@@ -37,14 +39,15 @@ def readings_upsert_from_feed(
     """Merge the feed into the stored readings: its latest values replace reported site-time pairs.
 
     ``store`` names an existing day-partitioned readings store to merge into;
-    the merge then rewrites only the days the feed reports.  Without one, the
+    the merge then rewrites only the days the feed reports, and after a stop it
+    can be run again with the same ``out_dir``.  Without one, the
     dataset's readings merged with the feed are written, in one pass, as a new
     store in the job folder, ready for later merges.  Messages without site or
     time are set aside in a quarantine table.  Returns the merged store.
     """
     folder = job_dir(spark, "readings_upsert_from_feed", out_dir)
     f = common.feed(spark, data_dir)
-    write_table(feed_ops.without_site_or_time(f), f"{folder}/quarantine")
+    write_table(feed_ops.without_site_or_time(f), f"{folder}/quarantine/run={uuid.uuid4().hex}")
     if store is None:
         store = f"{folder}/readings"
         merged = feed_ops.upsert_readings(common.readings(spark, data_dir), f)
@@ -55,7 +58,8 @@ def readings_upsert_from_feed(
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, f"{folder}/quarantine", FEED_SCHEMA)
+    """Messages without site or time that the merges in ``folder`` set aside, each delivery once."""
+    return read_table(spark, f"{folder}/quarantine", FEED_SCHEMA).select(*FEED_COLUMNS).distinct()
 
 
 def live_weekly_trend(

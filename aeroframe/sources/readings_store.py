@@ -6,6 +6,8 @@ it reports, whatever the size of the table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -13,10 +15,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 from aeroframe.operators import feed as feed_ops
 from aeroframe.schema import READING_COLUMNS, READINGS_SCHEMA
 from aeroframe.sources.storage import (
-    committed,
+    complete_tables,
     path_exists,
     read_partitions,
     read_table,
+    remove_own,
     stored_partitions,
     write_partitions,
 )
@@ -46,20 +49,32 @@ def upsert_feed(spark: SparkSession, store: str, feed: DataFrame, staging: str)
     datetime)`` pair the feed reports and gain one row per pair with the feed's
     latest values (latest ``received_at``, then larger ``message_id``).  Rows
     of other days are neither read nor written.  The merged days are written to
-    ``staging`` first, so the store is never read while it is rewritten; an
-    attempt whose staging copy completed is finished from that copy.
-    Applying the same feed again gives the same table.  Returns the days written.
+    a new table below ``staging`` first, so the store is never read while it is
+    rewritten, and that table is removed once it is in the store.  One that a
+    stopped merge left complete is copied again before anything else, and then
+    marked as done.  Applying the same feed again gives the same table.
+    Returns the days written.
     """
-    if not committed(spark, staging):
-        latest = feed_ops.latest_values(feed).withColumn("day", F.to_date("datetime"))
-        days = [r[0] for r in latest.select("day").distinct().collect()]
-        if not days:
-            return []
-        present = stored_partitions(spark, store, "day") & {str(d) for d in days}
-        stored = read_partitions(spark, store, STORE_SCHEMA, "day", present)
-        merged = _with_day(feed_ops.replace_reported_pairs(stored, latest))
-        write_partitions(merged, staging, "day", dynamic=False, spread=["site", "datetime"])
-    staged = read_table(spark, staging, STORE_SCHEMA)
-    days = [r[0] for r in staged.select("day").distinct().collect()]
-    write_partitions(staged, store, "day", spread=["site", "datetime"])
+    merges = [t for t in complete_tables(spark, staging) if "/merge-" in t]
+    for left in merges:
+        done = f"{staging}/done-{left.rsplit('/', 1)[-1]}"
+        if not path_exists(spark, done):
+            _copy_days(spark, left, store)
+            spark.range(1).write.parquet(done)
+    latest = feed_ops.latest_values(feed).withColumn("day", F.to_date("datetime"))
+    days = [r[0] for r in latest.select("day").distinct().collect()]
+    if not days:
+        return []
+    present = stored_partitions(spark, store, "day") & {str(d) for d in days}
+    stored = read_partitions(spark, store, STORE_SCHEMA, "day", present)
+    merged = _with_day(feed_ops.replace_reported_pairs(stored, latest))
+    staged = f"{staging}/merge-{uuid.uuid4().hex}"
+    write_partitions(merged, staged, "day", dynamic=False, spread=["site", "datetime"])
+    _copy_days(spark, staged, store)
+    remove_own(spark, staged)
     return days
+
+
+def _copy_days(spark: SparkSession, staged: str, store: str) -> None:
+    rows = read_table(spark, staged, STORE_SCHEMA)
+    write_partitions(rows, store, "day", spread=["site", "datetime"])

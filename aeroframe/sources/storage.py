@@ -78,18 +78,23 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the tables right below ``folder`` whose write completed."""
+    if not path_exists(spark, folder):
+        return []
+    fs, hpath = _fs_and_path(spark, folder)
+    tables = sorted(f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(hpath))
+    return [table for table in tables if committed(spark, table)]
+
+
 def build_once(spark: SparkSession, folder: str, build: Callable[[str], object]) -> str:
     """Path below ``folder`` of the table that ``build(path)`` completed, built now if none was.
 
     Every attempt writes to a new path, so a stopped one is left aside and
     never stands in the way of the next.
     """
-    if path_exists(spark, folder):
-        fs, hpath = _fs_and_path(spark, folder)
-        attempts = sorted(f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(hpath))
-        for attempt in attempts:
-            if committed(spark, attempt):
-                return attempt
+    for attempt in complete_tables(spark, folder):
+        return attempt
     path = f"{folder}/{uuid.uuid4().hex}"
     build(path)
     return path
@@ -186,6 +191,11 @@ def merge_partitions(
     touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
     write_partitions(staged, store, partition_col, spread=spread)
     if made_here:
-        fs, hpath = _fs_and_path(spark, staging)
-        fs.delete(hpath, True)
+        remove_own(spark, staging)
     return touched
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a table that the caller itself wrote in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

@@ -28,10 +28,10 @@ def test_session_survives_the_command_line(spark):
 
 def test_command_line_passes_a_selection(spark, scratch):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    chosen = ["--set", 'sites=["Birmingham"]', "--set", "start=2024-03-04", "--set", "end=2024-03-17"]
+    chosen = ["--set", 'sites=["Varrowind Central Supersite"]', "--set", "start=2024-03-04", "--set", "end=2024-03-17"]
     assert main(["site_comparison", data_dir, "--output", f"{scratch}/out", *chosen]) == 0
     rows = spark.read.parquet(f"{scratch}/out").select("site", "week").distinct().collect()
-    assert {r.site for r in rows} == {"Birmingham"}
+    assert {r.site for r in rows} == {"Varrowind Central Supersite"}
     assert {str(r.week) for r in rows} <= {"2024-03-04", "2024-03-11"}
     with pytest.raises(SystemExit):
         main(["site_list", data_dir, "--set", "nothing=1"])
