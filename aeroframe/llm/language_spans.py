@@ -73,12 +73,16 @@ def train_languages(
 ) -> LanguageModel:
     """Learn from labelled texts.
 
-    Uses at most ``docs_per_language`` whole texts of each language, those with the smallest hash.
-    Rows with a null text or language are ignored; without any others the model knows no language.
+    Uses at most ``docs_per_language`` different whole texts of each language, those with the smallest
+    hash.  Rows with a null text or language are ignored; without any others the model knows no language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    order = Window.partitionBy("lang").orderBy("_order", "text")
-    sample = labelled.withColumn("_order", F.xxhash64("text")).withColumn("_n", F.row_number().over(order))
+    labelled = labelled.withColumn("_order", F.xxhash64("text"))
+    # Hashes alone settle where each language's sample ends, so only sampled texts are shuffled.
+    order = Window.partitionBy("lang").orderBy("_order")
+    first = labelled.select("lang", "_order").distinct().withColumn("_n", F.row_number().over(order))
+    last = first.where(F.col("_n") <= docs_per_language).groupBy("lang").agg(F.max("_order").alias("_last"))
+    sample = labelled.join(F.broadcast(last), "lang").where("_order <= _last").dropDuplicates(["lang", "_order"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,8 +96,7 @@ def train_languages(
                     [pa.array([lang] * len(keys)), pa.array(keys), pa.array(counts)], ["lang", "key", "n"]
                 )
 
-    counted = sample.where(F.col("_n") <= docs_per_language).select("lang", "text")
-    counted = counted.mapInArrow(count, "lang string, key bigint, n bigint")
+    counted = sample.select("lang", "text").mapInArrow(count, "lang string, key bigint, n bigint")
     rows = counted.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(rows["lang"].unique()))
     counts = np.zeros((1 << BUCKET_BITS, len(languages)))
