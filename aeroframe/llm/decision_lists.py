@@ -204,10 +204,10 @@ def learn_rules(
         .select(*features, F.col(bad).cast("double").alias("_bad"))
         .orderBy(F.xxhash64(*features), "_bad")
         .limit(sample_rows)
-        .toPandas()
+        .collect()
     )
-    values = {f: rows[f].to_numpy(float) for f in features}
-    labels = rows["_bad"].to_numpy(float)
+    *columns, labels = np.array(rows, dtype=float).reshape(-1, len(features) + 1).T
+    values = dict(zip(features, columns))
     held = np.arange(len(rows)) % 3 == 2
     left = np.ones(len(rows), bool)
     thresholds = {f: np.unique(np.quantile(v, np.linspace(0, 1, 257))) for f, v in values.items() if len(v)}
