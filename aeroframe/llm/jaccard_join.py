@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroframe.llm.components import connected_components
@@ -24,6 +24,8 @@ from aeroframe.llm.word_hashes import hash_words, mixed
 
 #: Documents compared in one task; larger groups are compared part by part.
 PART_DOCUMENTS = 500
+#: Documents of a larger group that are compared with all others first.
+PIVOTS = 16
 #: Shingles compared at a time.
 COLUMNS = 1 << 14
 
@@ -115,6 +117,68 @@ def _similar(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent
         least = new
 
 
+def _compared(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` within each set of rows that agree in ``group``, ``one`` and ``two``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        ids, sizes = table["id"].to_numpy(), table["n_shingles"].to_numpy()
+        sets = [s.values.to_numpy() for s in table["shared"]]
+        least = _similar(ids, sizes, sets, percent)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least)], ["a", "b"])
+
+    rows = rows.select("group", "one", "two", "id", "n_shingles", "shared")
+    return rows.groupBy("group", "one", "two").applyInArrow(compare, "a bigint, b bigint")
+
+
+def _numbers(start: Column, end: Column) -> Column:
+    """The whole numbers from ``start`` up to, not including, ``end``."""
+    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _links(groups: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets of each group.
+
+    A group of up to ``PART_DOCUMENTS`` is compared at once.  A larger one is cut into parts, and about
+    ``PIVOTS`` of its documents are compared with every part.  That connects most copies of one text,
+    and documents already connected need no comparison with each other.  What is left to compare are
+    parts that are not connected yet.
+    """
+    n, parts, own = F.count(F.lit(1)), F.col("parts"), F.pmod(F.xxhash64("id"), F.col("parts"))
+    sizes = groups.groupBy("group").agg(n.alias("n")).withColumn("parts", F.ceil(F.col("n") / PART_DOCUMENTS))
+    placed = groups.join(sizes, "group")
+    pivot = (parts > 1) & (F.pmod(F.xxhash64(F.lit(PIVOTS), "id"), F.ceil(F.col("n") / PIVOTS)) == 0)
+    places = F.when(pivot, _numbers(F.lit(0).cast("long"), parts)).otherwise(F.array(own))
+    first = stored(_compared(placed.select("*", F.explode(places).alias("one"), F.lit(0).alias("two")), percent), "links")
+    large = placed.where(parts > 1).select("group", "id")  # the sets join again where they are needed
+    if large.isEmpty():
+        return first
+
+    known = connected_components(first.join(large.select(F.col("id").alias("a")), "a", "left_semi"))
+    large = large.join(known.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    # Connected documents that fill a part have parts of their own; all others share parts.
+    labels = large.groupBy("group", "label").agg(n.alias("n")).withColumn("alone", F.col("n") >= PART_DOCUMENTS)
+    labels = labels.withColumn("kind", F.when(F.col("alone"), F.col("label")).otherwise(0))
+    kinds = labels.groupBy("group", "alone", "kind").agg(F.ceil(F.sum("n") / PART_DOCUMENTS).alias("parts"))
+    in_group = Window.partitionBy("group")
+    up_to = in_group.orderBy("alone", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    kinds = kinds.select("*", F.sum("parts").over(up_to).alias("end"), F.sum("parts").over(in_group).alias("all"))
+    kinds = kinds.where(~F.col("alone") | (parts < F.col("all")))
+    begin, end = F.col("end") - parts, F.col("end")
+    others = F.concat(
+        _numbers(F.lit(0).cast("long"), begin),
+        F.when(F.col("alone"), F.array().cast("array<bigint>")).otherwise(_numbers(begin, end)),
+        _numbers(end, F.col("all")),
+    )
+    rest = (
+        large.join(labels.drop("n"), ["group", "label"])
+        .join(kinds, ["group", "alone", "kind"])
+        .select("id", (begin + own).alias("own"), F.explode(others).alias("other"))
+        .select("id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    )
+    return first.union(_compared(groups.join(rest, "id"), percent))
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 80, length: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -135,23 +199,7 @@ def near_duplicates(
     groups = _grouped(distinct, F.col("shared"), percent)
     groups = stored(_grouped(groups, F.sort_array("shared"), percent), "candidate-groups")
 
-    parts = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / PART_DOCUMENTS).cast("int").alias("parts"))
-    own, other = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.col("other")
-    compared = (
-        groups.join(parts, "group")
-        .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select("group", F.least("own", other).alias("one"), F.greatest("own", other).alias("two"), "id", "n_shingles", "shared")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        ids, sizes = table["id"].to_numpy(), table["n_shingles"].to_numpy()
-        sets = [s.values.to_numpy() for s in table["shared"]]
-        least = _similar(ids, sizes, sets, percent)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least)], ["a", "b"])
-
-    links = compared.groupBy("group", "one", "two").applyInArrow(compare, "a bigint, b bigint")
-    found = connected_components(links).toDF("first", "component")
+    found = connected_components(_links(groups, percent)).toDF("first", "component")
     member = copies.join(found, "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
     return sets.join(member, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from aeroframe.llm import jaccard_join
 from aeroframe.llm.jaccard_join import near_duplicates
 from aeroframe.llm.line_runs import drop_repeated_lines
 from aeroframe.llm.repeated_windows import remove_repeated
@@ -57,6 +58,25 @@ def test_near_duplicates_match_brute_force(documents):
     assert len(set(least)) < len(least)
 
 
+def test_large_groups_are_compared_in_parts(documents, monkeypatch):
+    """Parts of a few documents give the same groups as one part, also where pivots connect only some."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for start in (0, 0, 0, 30):  # most are copies of one text, others share most of their words with it
+        for _ in range(40):
+            copy = base[start:] + [f"s{start}x{i}" for i in range(start)]
+            copy[rng.randrange(120)] = f"q{rng.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    for n in range(0, 60, 4):  # a chain, each text linked to its neighbours only
+        texts.append(" ".join([f"c{i}" for i in range(n, n + 60)]))
+    whole = sorted(map(tuple, near_duplicates(documents(texts)).collect()))
+    monkeypatch.setattr(jaccard_join, "PART_DOCUMENTS", 6)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 2)
+    assert sorted(map(tuple, near_duplicates(documents(texts)).collect())) == whole
+    assert len({component for *_, component in whole}) == 3
+
+
 def test_later_runs_of_lines_go_and_short_repeats_stay(documents):
     texts = ["a\nb\nc\nlicence", "x\na\n\nb\nc\ny", "licence\nz", None, "", "a\nb\nq"]
     rows = {r["doc_id"]: r for r in drop_repeated_lines(documents(texts)).collect()}
