@@ -1,107 +1,96 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The states of the tree are contexts, the words just before a word.  Contexts vary in length:
-after a frequent word, which says little about what follows, a context reaches further back, up
-to ``DEPTH`` words.  A context is kept only if its next-word distribution diverges from that of
-all words: two of its next words are then far more often equal than two words of the corpus.
-Kept distributions are smoothed towards the root, the distribution of all words.  A word is scored
-from the longest kept context that ends before it, else from the root.
-
-A context and all its next words meet in one bucket of ``tally``, which counts them over the
-whole corpus and makes the test.
+The states of the tree are contexts, the 1 to ``DEPTH`` words just before a word.  A context is kept
+only if its next-word distribution diverges from that of all words: two of its next words are then
+far more often equal than two words of the corpus.  Kept distributions are smoothed towards the
+root, the distribution of all words.  A word is scored from the longest kept context that ends
+before it, else from the root.
+
+Runs of words are counted first.  The count of a run is also how often its last word follows the words
+before it, and how often it is a context itself.  A second count adds up, for each context, how many
+pairs of its next words are equal.  No context's next words have to meet in one place, so frequent
+words are contexts like others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.llm.storage import stored
-from aeroframe.llm.tally import NO_ANSWER, Items, Occurrences, Totals, pack, tally, text_blocks, unpack
-from aeroframe.llm.word_hashes import hash_words, mixed
+from aeroframe.llm.tally import Items, Occurrences, Totals, pack, tally, unpack
+from aeroframe.llm.word_hashes import Words, hash_words, mixed
 
 DEPTH = 3
-#: Words with at least this share of all tokens are frequent; there are at most 1/FREQUENT of them.
-FREQUENT = 1e-5
 #: How many times likelier than in the corpus two next words of a kept context are to be equal.
 DIVERGENCE = 20.0
 #: Weight of the root in a kept distribution, in observations.
 SMOOTHING = 1.0
-_START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-#: An item is a word (even), or a context (44 bits) with its next word (11 bits) and a 1; the zeros in
-#: between are not sent.
-_CONTEXT_SHIFT, _NEXT_SHIFT = np.uint64(20), np.uint64(9)
-#: Marks the answer for an item of a kept context: 31 bits for its count, 31 for the context's.
-_KEPT, _COUNT = 1 << 62, (1 << 31) - 1
-
-
-def _texts(table: pa.Table) -> list[bytes]:
-    return [t or b"" for t in table["_text"].cast(pa.binary()).to_pylist()]
-
-
-def frequent_words(docs: DataFrame) -> tuple[int, np.ndarray, float]:
-    """Tokens in ``_text``, sorted hashes of frequent words, and the chance that two tokens are equal."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, hashes, counts = 0, np.empty(0, np.uint64), np.empty(0, np.int64)
-        for table in text_blocks(batches, "_text"):
-            words = hash_words(_texts(table), lower=True)
-            tokens += len(words.hashes) + table.num_rows
-            own, n = np.unique(words.hashes, return_counts=True)
-            hashes, number = np.unique(np.concatenate([hashes, own]), return_inverse=True)
-            counts = np.bincount(number, np.concatenate([counts, n])).astype(np.int64)
-        # A frequent word is frequent in some task; below a quarter of that it hardly counts.
-        told = counts >= FREQUENT / 4 * tokens
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(hashes[told].view(np.int64), 0)), pa.array(np.append(counts[told], tokens))], ["word", "n"]
-        )
-
-    rows = docs.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    tokens = int(rows["n"][rows["word"] == 0].sum())
-    found = rows[(rows["word"] != 0) & (rows["n"] >= FREQUENT * tokens)]
-    return tokens, np.sort(found["word"].to_numpy().view(np.uint64)), float(((found["n"] / max(tokens, 1)) ** 2).sum())
-
-
-def _contexts(hashes: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The context before each word and each end of text, and the word or end itself."""
-    n = np.diff(bounds)
-    ends = bounds[1:] + np.arange(len(n)) * (DEPTH + 1) + DEPTH
-    line = np.full(len(hashes) + len(n) * (DEPTH + 1), _START)
-    line[np.arange(len(hashes)) + np.repeat(np.arange(1, len(n) + 1) * (DEPTH + 1) - 1, n)] = hashes
-    line[ends] = _END
-    at = np.delete(np.arange(len(line)), (ends[:, None] - n[:, None] - np.arange(1, DEPTH + 1)).ravel())
-    common = np.isin(line, frequent)
-    context, open_ = line[at - 1], common[at - 1]
-    for back in range(2, DEPTH + 1):
-        further = mixed(context * np.uint64(0x9E3779B97F4A7C15) + line[at - back])
-        context = np.where(open_, further, context)
-        open_ &= common[at - back]
-    return context, line[at]
-
-
-def _kept_contexts(equal: float):
-    """Judges the items of a bucket, for ``tally``: see there."""
-
-    def judge(items: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        step = (items & np.uint64(1)).astype(bool)
-        n, context = totals[step], items[step] >> _CONTEXT_SHIFT
-        values = totals.copy()
-        if len(n):
-            begins = np.flatnonzero(np.diff(context, prepend=~context[:1]))
-            size = np.add.reduceat(n, begins)
-            pairs = np.add.reduceat(n * (n - 1.0), begins)
-            kept = (size > 1) & (pairs > DIVERGENCE * equal * size * (size - 1.0))
-            each = np.diff(np.append(begins, len(n)))
-            scale = np.repeat((size >> 31) + 1, each)  # both counts share one number
-            both = _KEPT | (n // scale << 31) | (np.repeat(size, each) // scale)
-            values[step] = np.where(np.repeat(kept, each), both, NO_ANSWER)
-        return values, ~step & (totals > 0)
-
-    return judge
+#: Hashes of words and ends are even, those of starts and of longer runs odd.
+_START, _END, _ODD = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344), np.uint64(1)
+
+
+def _words(table: pa.Table) -> Words:
+    return hash_words([t or b"" for t in table["_text"].cast(pa.binary()).to_pylist()], lower=True)
+
+
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of 1 to ``DEPTH`` + 1 words up to each place, and the places of starts.
+
+    A text takes a place for its start, one for each word and one for its end.  Before its start
+    there are only further starts.
+    """
+    last = words.bounds[1:] + 2 * np.arange(1, len(words.bounds)) - 1
+    starts = np.append(0, last[:-1] + 1)
+    line = np.empty(last[-1] + 1, np.uint64)
+    line[np.delete(np.arange(len(line)), np.append(starts, last))] = words.hashes & ~_ODD
+    line[starts], line[last] = _START, _END
+    before = np.arange(len(line)) - 1
+    before[starts] = starts
+    runs = [line]
+    for _ in range(DEPTH):
+        runs.append(mixed(runs[-1][before] * np.uint64(0x9E3779B97F4A7C15) + line) | _ODD)
+    return np.stack(runs), starts
+
+
+def _count_runs(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_counts``, how often the runs up to each place occur in training texts.
+
+    Adds ``_tokens``, the number of words and ends, ``_equal``, the sum of its words' counts, and
+    ``_distinct``, which adds up to the number of different words and ends in training texts.
+    """
+
+    def describe(table: pa.Table) -> Items:
+        words = _words(table)
+        runs = _runs(words)[0].ravel()
+        learned = np.repeat(table["_train"].to_numpy(), np.diff(words.bounds) + 2)
+        same, distinct = Occurrences.of(runs)
+        counts = np.bincount(same.items(), np.tile(learned, DEPTH + 1), len(distinct)).astype(np.int64)
+        # Taking rows copies them, so that the notes do not hold the whole batch they came from.
+        rows = table.take(pa.array(np.arange(table.num_rows)))
+        return Items(runs[distinct], counts, (rows, np.diff(words.bounds), same))
+
+    def words_only(runs: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return totals, (runs & _ODD == 0) & (totals > 0)
+
+    def resolve(notes, totals: Totals) -> pa.RecordBatch:
+        table, n, same = notes
+        counts = np.ascontiguousarray(totals.counts[same.items()].reshape(DEPTH + 1, -1).T)
+        ends = np.cumsum(n + 2)
+        upto = np.append(0, np.cumsum(counts[:, 0]))
+        equal = upto[ends - 1] - upto[ends - n - 1]
+        offsets = np.append(0, ends * counts.itemsize * (DEPTH + 1)).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(counts)])
+        distinct = np.zeros(len(n), np.int64)
+        distinct[0] = totals.first_seen
+        columns = [*(c.combine_chunks() for c in table.columns), packed, *map(pa.array, (n + 1, equal.astype(float), distinct))]
+        return pa.RecordBatch.from_arrays(columns, [*table.column_names, "_counts", "_tokens", "_equal", "_distinct"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema)
+    schema += ", _counts binary, _tokens bigint, _equal double, _distinct bigint"
+    return tally(docs, "_text", describe, resolve, schema, judge=words_only)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,54 +104,47 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     source = docs.select(
         F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.coalesce(training, F.lit(False)).alias("_train")
     )
-    id_type = source.schema[0].dataType.simpleString()
-    tokens, frequent, equal = frequent_words(source.where("_train"))
+    counted = stored(_count_runs(source), "word-runs")
+    learned = [F.coalesce(F.sum(F.when(F.col("_train"), F.col(c))), F.lit(0)) for c in ("_tokens", "_equal")]
+    tokens, equal, distinct = counted.agg(*learned, F.coalesce(F.sum("_distinct"), F.lit(0))).first()
+    equal /= max(tokens, 1) ** 2  # the chance that two tokens are the same word
 
     def describe(table: pa.Table) -> Items:
-        words = hash_words(_texts(table), lower=True)
-        train, n = table["_train"].to_numpy(), np.diff(words.bounds) + 1
-        context, word = _contexts(words.hashes, words.bounds, frequent)
-        learned = np.repeat(train, n).astype(np.int64)
-        step = (context >> _CONTEXT_SHIFT << _CONTEXT_SHIFT) | (word >> np.uint64(53) << _NEXT_SHIFT) | np.uint64(1)
-        kinds, number, times = np.unique(word & ~np.uint64(1), return_inverse=True, return_counts=True)
-        by_count = np.argsort(-times, kind="stable")  # small numbers for frequent words compress best
-        rank = np.empty_like(by_count)
-        rank[by_count] = np.arange(len(rank))
-        kinds, number = kinds[by_count], rank[number]
-        steps, distinct = Occurrences.of(step)
-        counts = np.append(np.bincount(number, learned, len(kinds)), np.bincount(steps.items(), learned, len(distinct)))
-        notes = (table["_id"].combine_chunks(), train, n, pack(number), steps)
-        return Items(np.append(kinds, step[distinct]), counts.astype(np.int64), notes)
+        words = _words(table)
+        runs, starts = _runs(words)
+        counts = np.frombuffer(b"".join(table["_counts"].to_pylist()), np.int64).reshape(-1, DEPTH + 1).T
+        at = np.delete(np.arange(runs.shape[1]), starts)
+        n = np.diff(words.bounds) + 1
+        # By length of context: how often it occurs, and how often with this next word.
+        size, seen = counts[:-1, at - 1], counts[1:, at]
+        repeated = size > 1
+        same, first = Occurrences.of(runs[:-1, at - 1][repeated])
+        size, seen = size[repeated], seen[repeated]
+        learned = np.broadcast_to(np.repeat(table["_train"].to_numpy(), n), repeated.shape)[repeated]
+        pairs = np.bincount(same.items(), np.where(learned, seen - 1, 0), len(first)).astype(np.int64)
+        notes = (table["_id"].combine_chunks(), n, pack(counts[0, at]), np.packbits(repeated), pack(size[first]), pack(seen), same)
+        return Items(runs[:-1, at - 1][repeated][first], pairs, notes)
 
     def resolve(notes, totals: Totals) -> pa.RecordBatch:
-        ids, train, n, number, steps = notes
-        number = unpack(number)
-        n_kinds = int(number.max()) + 1
-        step = totals.counts[n_kinds:][steps.items()]
-        count = totals.counts[:n_kinds][number]
-        kept, root = step >= _KEPT, np.log10(count + 1.0)
+        ids, n, count, repeated, size, seen, same = notes
+        count, size, seen, item = unpack(count), unpack(size), unpack(seen), same.items()
+        repeated = np.unpackbits(repeated, count=DEPTH * len(count)).astype(bool).reshape(DEPTH, -1)
+        kept = (totals.counts > DIVERGENCE * equal * size * (size - 1.0))[item]
         # Within a kept context the root counts all tokens as distinct, which is never too much.
-        seen = (step >> 31 & _COUNT) + SMOOTHING * (count + 1.0) / (2.0 * tokens + 1)
-        in_context = np.log10(np.where(kept, seen / ((step & _COUNT) + SMOOTHING), 1.0))
-        distinct = np.zeros(len(n), np.int64)
-        distinct[0] = totals.first_seen
+        root = SMOOTHING * (count + 1.0) / (2.0 * tokens + 1)
+        scores = np.log10(count + 1.0) - np.log10(tokens + distinct + 1.0)
+        base = scores.copy()
+        begin = 0
+        for there in repeated:  # longer contexts come later and replace shorter ones
+            part = slice(begin, begin := begin + int(there.sum()))
+            where = np.flatnonzero(there)[kept[part]]
+            found = seen[part][kept[part]] + root[where]
+            scores[where] = np.log10(found / (size[item[part]][kept[part]] + SMOOTHING))
         begins = np.append(0, np.cumsum(n)[:-1])
-        sums = [np.add.reduceat(x, begins) for x in (count > 0, root, np.where(kept, in_context, root), ~kept)]
-        columns = [ids, *map(pa.array, (n, sums[0].astype(np.int64), *sums[1:3], sums[3].astype(np.int64), train, distinct))]
-        return pa.RecordBatch.from_arrays(columns, [c.split()[0].strip("`") for c in schema.split(", ")])
+        known, base, scores = (np.add.reduceat(x, begins) for x in ((count > 0).astype(np.int64), base, scores))
+        columns = [ids, *map(pa.array, (n, known, np.full(len(n), tokens), base, scores))]
+        return pa.RecordBatch.from_arrays(columns, [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    schema = (
-        f"`{id_col}` {id_type}, n_tokens bigint, n_known bigint, _base double, _model double, _at_root bigint, "
-        "_train boolean, _distinct bigint"
-    )
-    sums = stored(tally(source, "_text", describe, resolve, schema, judge=_kept_contexts(equal)), "text-scores")
-    distinct = sums.agg(F.sum("_distinct")).first()[0] or 0
-    per_token = F.log10(F.lit(float(tokens + distinct + 1)))
-    return sums.select(
-        id_col,
-        "n_tokens",
-        "n_known",
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") - F.col("n_tokens") * per_token).alias("base_score"),
-        (F.col("_model") - F.col("_at_root") * per_token).alias("score"),
-    )
+    id_type = source.schema[0].dataType.simpleString()
+    schema = f"`{id_col}` {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return tally(counted.select("_id", "_text", "_train", "_counts"), "_text", describe, resolve, schema)

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -103,6 +104,41 @@ def test_scores_of_repeated_text(documents):
     assert (rows[3]["n_tokens"], rows[4]["n_known"]) == (1, 1)
 
 
+def test_longest_kept_context_scores_each_word(documents):
+    """Scores match a plain count over contexts of every length, on made-up chains of words."""
+    rng = random.Random(5)
+    chains = [[f"c{i}w{j}" for j in range(6)] for i in range(40)]
+    texts = [" ".join(w for _ in range(12) for w in ["the", *rng.choice(chains)[rng.randrange(4) :]]) for _ in range(30)]
+    lines = [["<"] * 3 + t.split() + [">"] for t in texts]
+    counts, after = Counter(), defaultdict(Counter)
+    for line in lines[:20]:
+        for i in range(3, len(line)):
+            counts[line[i]] += 1
+            for k in (1, 2, 3):
+                after[tuple(line[i - k : i])][line[i]] += 1
+    total = sum(counts.values())
+    equal = sum(n * n for w, n in counts.items() if w != ">") / total**2
+    kept, lengths = {}, Counter()
+    for context, nexts in after.items():
+        size = sum(nexts.values())
+        if sum(n * (n - 1) for n in nexts.values()) > 20 * equal * size * (size - 1):
+            kept[context] = nexts, size
+    rows = {r["doc_id"]: r["score"] for r in score_texts(documents(texts), F.col("doc_id") < 20).collect()}
+    for number, line in enumerate(lines):
+        score = 0.0
+        for i in range(3, len(line)):
+            root = counts[line[i]] + 1
+            k = max((k for k in (1, 2, 3) if tuple(line[i - k : i]) in kept), default=0)
+            lengths[k] += 1
+            if k:
+                nexts, size = kept[tuple(line[i - k : i])]
+                score += np.log10((nexts[line[i]] + root / (2 * total + 1)) / (size + 1))
+            else:
+                score += np.log10(root / (total + len(counts) + 1))
+        assert rows[number] == pytest.approx(score)
+    assert all(lengths[k] for k in range(4))
+
+
 def test_rules_learn_what_labels_say(spark, documents):
     rng = random.Random(5)
     good = [" ".join(f"w{rng.randrange(10**6)}x" for _ in range(40)) for _ in range(120)]
