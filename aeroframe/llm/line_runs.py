@@ -17,7 +17,7 @@ from aeroframe.llm.storage import stored
 
 
 def _windows(text: Column, window: int, long_line: int) -> Column:
-    """Windows of ``window`` lines with words, and single lines of at least ``long_line`` words."""
+    """Windows of ``window`` lines with words, and shorter ones of at least ``long_line`` words together."""
     lines = F.transform(
         F.split(text, "\n"),
         lambda x, i: F.struct(i.alias("line"), F.xxhash64(x).alias("hash"), word_count(x).alias("words")),
@@ -32,12 +32,21 @@ def _windows(text: Column, window: int, long_line: int) -> Column:
         )
 
     def build(written: Column) -> Column:
-        several = F.transform(
-            F.slice(written, F.lit(1), F.greatest(F.size(written) - (window - 1), F.lit(0))),
-            lambda x, i: run(x, F.get(written, i + (window - 1)), [F.get(written, i + j)["hash"] for j in range(window)]),
-        )
-        single = F.transform(F.filter(written, lambda x: x["words"] >= long_line), lambda x: run(x, x, [x["hash"]]))
-        return F.concat(several, single)
+        def of(size: int) -> Column:
+            def enough(x: Column, i: Column) -> Column:
+                return sum((F.get(written, i + j)["words"] for j in range(1, size)), x["words"]) >= long_line
+
+            # Null where the lines are too short.
+            runs = F.transform(
+                F.slice(written, F.lit(1), F.greatest(F.size(written) - (size - 1), F.lit(0))),
+                lambda x, i: F.when(
+                    F.lit(True) if size == window else enough(x, i),
+                    run(x, F.get(written, i + (size - 1)), [F.get(written, i + j)["hash"] for j in range(size)]),
+                ),
+            )
+            return F.filter(runs, lambda x: x.isNotNull())
+
+        return F.concat(*(of(size) for size in range(1, window + 1)))
 
     return let(F.filter(lines, lambda x: x["words"] > 0), build)
 
@@ -61,8 +70,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with later copies of runs of lines deleted from the text.
 
-    A run is at least ``window`` consecutive lines, lines without words not counting, or one line of at
-    least ``long_line`` words; shorter repeats, such as a licence line, stay.  Earlier means a smaller
+    A run is at least ``window`` consecutive lines, lines without words not counting, or fewer lines of
+    together at least ``long_line`` words; shorter repeats, such as a licence line, stay.  Earlier means a smaller
     id, or further up in the same text.  Adds ``n_lines`` and ``n_removed``.  Null texts stay null.  Ids
     are unique; all other columns pass through.
     """

@@ -85,6 +85,14 @@ def test_later_runs_of_lines_go_and_short_repeats_stay(documents):
     assert rows[0].asDict().keys() == {"doc_id", "text", "source", "removed", "n_lines", "n_removed"}
 
 
+def test_two_lines_with_many_words_are_a_run(documents):
+    first, second = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 15), ("b", 25)))
+    short = " ".join(second.split()[1:])
+    texts = [f"{first}\n\n{second}\nx", f"y\n{first}\n\n{second}\nz", f"{first}\n{short}", f"{first}\n{short}\nq"]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(texts)).collect()}
+    assert rows == {0: texts[0], 1: "y\nz", 2: texts[2], 3: texts[3]}
+
+
 def test_empty_tables(documents):
     for job in (remove_repeated, near_duplicates, drop_repeated_lines):
         assert job(documents([])).count() == 0
