@@ -1,9 +1,9 @@
 """Deleting runs of lines that repeat an earlier part of a corpus.
 
-Lines are hashed, and of every window of consecutive lines the smallest hash is its fingerprint
-(winnowing), so two documents that share a window are sure to share its fingerprint.  Windows
-whose fingerprint occurs once drop out.  The others are joined with the first window of equal
-content in the corpus; matches that lie side by side extend each other into whole runs.  The first
+Lines are hashed, and of every window of consecutive lines the smallest hash is its fingerprint,
+so two documents that share a window are sure to share its fingerprint.  Windows whose fingerprint
+occurs once drop out.  The others are joined with the first window of equal content in the corpus;
+windows that overlap or lie side by side make up whole runs.  The first
 occurrence stays and later ones are deleted.
 """
 
