@@ -22,10 +22,16 @@ from aeroframe.schema import RAW_CSV_HEADERS
 
 ship_by_value(sys.modules[__name__])
 
-# Fields are read by position before their file's header names them.
-MAX_COLUMNS = 32
-POSITIONS = StructType([StructField(f"field_{i}", StringType()) for i in range(MAX_COLUMNS)])
 REQUIRED_HEADERS = ("Date", "Site")
+
+
+def positions(columns: int) -> StructType:
+    """Fields by position, before their file's header names them, and one more that shows wider files."""
+    return StructType([StructField(f"field_{i}", StringType()) for i in range(columns + 1)])
+
+
+# Streams have to fix the number of columns before the files arrive.
+STREAM_POSITIONS = positions(256)
 # Quoted fields may span lines, so a file is read by one task.
 RAW_CSV_OPTIONS = {
     "header": "false", "escape": '"', "multiLine": "true", "recursiveFileLookup": "true",
@@ -40,9 +46,11 @@ def _named_fields(headers: Mapping[str, str]) -> Callable[[Iterable[pa.RecordBat
 
     def places(path: str, header: list[str | None]) -> list[int | None]:
         found = {(name or "").strip("\ufeff \t"): i for i, name in reversed(list(enumerate(header)))}
+        if header[-1] is not None:
+            raise ValueError(f"{path} has more than the {len(header) - 1} columns that are read")
         missing = [name for name in REQUIRED_HEADERS if name not in found]
         if missing:
-            raise ValueError(f"{path} has no column {' or '.join(missing)} among its first {len(header)}")
+            raise ValueError(f"{path} has no column {' or '.join(missing)}")
         return [found.get(name) for name in headers]
 
     def arrange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,15 +76,26 @@ def name_fields(rows: DataFrame, headers: Mapping[str, str] = RAW_CSV_HEADERS) -
     """Rows read by position, header rows included, as raw rows with named columns.
 
     ``headers`` maps header names to column names.  A file without ``Date`` or
-    ``Site`` is an error; other missing columns are NULL.  Spark's reader does
-    not report line numbers, so ``line_no`` is NULL.
+    ``Site``, or with more columns than ``rows`` has room for, is an error; other
+    missing columns are NULL.  Spark's reader does not report line numbers, so
+    ``line_no`` is NULL.
     """
-    placed = rows.select("_metadata.file_path", "_metadata.file_name", *POSITIONS.fieldNames())
+    placed = rows.select("_metadata.file_path", "_metadata.file_name", *rows.columns)
     schema = ", ".join(f"`{c}` string" for c in ("source_file", *headers.values()))
     named = placed.mapInArrow(_named_fields(headers), schema)
     return named.select("source_file", F.lit(None).cast("int").alias("line_no"), *headers.values())
 
 
+def _widest_header(spark: SparkSession, path: str, options: Mapping[str, str]) -> int:
+    """At least the number of columns of the widest file, from the commas in lines that can be headers.
+
+    Headers with line breaks in quoted names are not seen, so there is always room for some columns.
+    """
+    lines = spark.read.options(**options).text(path)
+    headers = lines.where(" and ".join(f"contains(value, '{name}')" for name in REQUIRED_HEADERS))
+    return headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
@@ -86,12 +105,11 @@ def read_raw_csv(
     """Raw CSV rows as text with ``source_file`` (the file name) and ``line_no`` (NULL).
 
     ``headers`` names further pollutants' columns, such as ``{"SO2": "so2_raw"}``
-    besides the usual ones; see ``name_fields``.
+    besides the usual ones; see ``name_fields``.  Files may have any number of columns.
     """
-    reader = spark.read.schema(POSITIONS).options(**RAW_CSV_OPTIONS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return name_fields(reader.csv(path), headers)
+    files = {"recursiveFileLookup": "true"} | ({"pathGlobFilter": glob} if glob else {})
+    schema = positions(max(_widest_header(spark, path, files), 32))
+    return name_fields(spark.read.schema(schema).options(**RAW_CSV_OPTIONS | files).csv(path), headers)
 
 
 def write_raw_csv(readings: DataFrame, path: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroframe.operators.cleaning import clean_raw, rejected_rows
 from aeroframe.sources.storage import path_exists, read_table, write_table
 from aeroframe.schema import RAW_SCHEMA, READING_COLUMNS, READINGS_SCHEMA
-from aeroframe.sources.csv_files import POSITIONS, RAW_CSV_OPTIONS, name_fields
+from aeroframe.sources.csv_files import RAW_CSV_OPTIONS, STREAM_POSITIONS, name_fields
 from aeroframe.streaming.runner import file_stream, run_batches
 
 
@@ -32,7 +32,7 @@ def raw_file_stream(
         return file_stream(spark, landing, RAW_SCHEMA, "parquet", max_files_per_trigger, opts)
     if fmt == "csv":
         opts = {**RAW_CSV_OPTIONS, "pathGlobFilter": "*.csv"}
-        return name_fields(file_stream(spark, landing, POSITIONS, "csv", max_files_per_trigger, opts))
+        return name_fields(file_stream(spark, landing, STREAM_POSITIONS, "csv", max_files_per_trigger, opts))
     raise ValueError(f"unsupported landing format: {fmt!r}")
 
 

@@ -56,6 +56,22 @@ def test_columns_are_found_by_header_in_each_file(spark, scratch):
     assert sorted((r.site, r.pm25) for r in streamed.collect()) == [("B", 4.0), ("C", 5.0), ("two\nlines", 3.0)]
 
 
+def test_columns_far_right_are_read(spark, scratch):
+    others = ",".join(f"m{i}" for i in range(60))
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write(f"Date,Site,{others},PM2.5\n2024-01-01,A,{',' * 59},7\n")
+    assert read_raw_csv(spark, scratch).first()["pm25_raw"] == "7"
+    streamed = ingest.stream_clean(spark, scratch, f"{scratch}/job", fmt="csv", max_files_per_trigger=1)
+    assert [r.pm25 for r in streamed.collect()] == [7.0]
+
+
+def test_file_wider_than_a_stream_reads_is_an_error(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write(f"Date,Site,{','.join(f'm{i}' for i in range(300))},PM2.5\n")
+    with pytest.raises(Exception, match="more than the 256 columns"):
+        ingest.stream_clean(spark, scratch, f"{scratch}/job", fmt="csv", max_files_per_trigger=1).collect()
+
+
 def test_file_without_a_site_column_is_an_error(spark, scratch):
     with open(f"{scratch}/a.csv", "w") as file:
         file.write("Date,PM2.5\n2024-01-01,3\n")
