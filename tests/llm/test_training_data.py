@@ -139,6 +139,14 @@ def test_longest_kept_context_scores_each_word(documents):
     assert all(lengths[k] for k in range(4))
 
 
+def test_next_words_unseen_in_a_context_share_no_count(documents):
+    """Of thousands of unseen next words, none takes the count of a seen one."""
+    filler = " ".join(f"f{i}" for i in range(200))
+    texts = [filler + " start seen", "start seen", "start seen", *(f"start new{i}" for i in range(6000))]
+    rows = score_texts(documents(texts), F.col("doc_id") < 3).where("doc_id > 2").collect()
+    assert len({round(r["score"], 9) for r in rows}) == 1
+
+
 def test_rules_learn_what_labels_say(spark, documents):
     rng = random.Random(5)
     good = [" ".join(f"w{rng.randrange(10**6)}x" for _ in range(40)) for _ in range(120)]
