@@ -147,6 +147,18 @@ def test_next_words_unseen_in_a_context_share_no_count(documents):
     assert len({round(r["score"], 9) for r in rows}) == 1
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    """A word that most partitions hardly have counts in full."""
+    filler = F.repeat(F.lit(" ".join(f"f{i}" for i in range(10_000)) + " "), 41)
+    often = F.when(F.col("doc_id") == 0, F.repeat(F.lit("rare next "), 30)).otherwise("rare next")
+    text = F.when(F.col("doc_id") < 8, F.concat(filler, often)).otherwise("other rare next")
+    scores = []
+    for parts in (1, 9):
+        docs = spark.range(0, 9, 1, parts).toDF("doc_id").withColumn("text", text)
+        scores.append(score_texts(docs, F.col("doc_id") < 8).where("doc_id = 8").first()["score"])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_rules_learn_what_labels_say(spark, documents):
     rng = random.Random(5)
     good = [" ".join(f"w{rng.randrange(10**6)}x" for _ in range(40)) for _ in range(120)]
