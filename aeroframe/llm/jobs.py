@@ -13,6 +13,7 @@ from aeroframe.llm import (
     packing,
     repeated_windows,
     source_schedule,
+    suffix_arrays,
     suffix_tree,
 )
 
@@ -76,3 +77,11 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_runs.drop_repeated_lines(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed", "text"
     )
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the strings of 400 bytes that begin anywhere else in the corpus too."""
+    kept = suffix_arrays.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed"
+    )

@@ -37,6 +37,11 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mixed((sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), bits)[starts])
 
 
+def hash_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings ``data[start:end]``."""
+    return _run_hashes(_SYMBOLS[np.frombuffer(data, np.uint8)], starts, ends, _BYTE_BASE)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Every bit of the result depends on every bit of ``x``."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
