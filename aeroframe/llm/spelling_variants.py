@@ -2,9 +2,9 @@
 
 Words within one edit of each other are found through an index of grams of varying length.  Grams
 that are frequent in the vocabulary are not selective, so wherever one begins, a longer gram is taken,
-until it is rare.  One edit can only touch the grams that contain its place.  A word that has at most
-``k`` grams over any one place thus shares one of any ``k + 1`` of its grams with each of its near words:
-merging the index lists of its ``k + 1`` rarest grams finds them all, and comparing the words decides.
+until it is rare.  One edit can only affect the grams that contain its place, so of two grams without
+a common place it affects one at most.  Each word chooses its two rarest such grams: the merged index
+lists of both hold all its near words, and comparing the words decides.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -61,37 +63,46 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _marked(word: Column) -> Column:
-    """``word`` between marks, so that its ends make grams of their own."""
-    return F.concat(F.lit("<"), word, F.lit(">"))
+def frequent_grams(words: DataFrame) -> dict[str, int]:
+    """Counts of the grams that are frequent in a vocabulary: a few times ``FREQUENT_SHARE`` at most."""
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = [f"<{w}>" for w in batch["word"].to_pylist()]
+            sizes = range(SHORTEST_GRAM, LONGEST_GRAM + 1)
+            grams = Counter(m[p : p + n] for m in marked for n in sizes for p in range(len(m) - 1))
+            yield pa.RecordBatch.from_pydict({"gram": list(grams), "n": list(grams.values())})
 
-def frequent_grams(words: DataFrame) -> frozenset[str]:
-    """The grams, all but the longest, that are frequent in a vocabulary: a few times ``FREQUENT_SHARE``."""
-    marked = _marked(F.col("word"))
-    sizes = range(SHORTEST_GRAM, LONGEST_GRAM)
-    places = F.sequence(F.lit(1), F.length("word") + 1)
-    grams = F.flatten(F.array(*(F.transform(places, lambda p: F.substring(marked, p, F.lit(n))) for n in sizes)))
     limit = (words.agg(F.sum(F.length("word") + 1)).first()[0] or 0) / FREQUENT_SHARE
-    counts = words.select(F.explode(grams).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    return frozenset(r["gram"] for r in counts.where(F.col("n") > limit).collect())
+    counts = words.select("word").mapInArrow(count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return {r["gram"]: r["n"] for r in counts.where(F.col("n") > limit).collect()}
 
 
-def decompose(word: str, frequent: frozenset[str]) -> tuple[list[str], int]:
-    """The gram that begins at each place of the marked word, and the most grams over any one place."""
-    marked, grams, over = f"<{word}>", [], [0] * (len(word) + LONGEST_GRAM + 2)
+def decompose(word: str, frequent: Mapping[str, int]) -> list[str]:
+    """The gram that begins at each place of the marked word."""
+    marked, grams = f"<{word}>", []
     for p in range(len(marked) - 1):
         size = SHORTEST_GRAM
         while size < LONGEST_GRAM and p + size < len(marked) and marked[p : p + size] in frequent:
             size += 1
         grams.append(marked[p : p + size])
-        over[p] += 1
-        over[p + size] -= 1
-    most = running = 0
-    for change in over:
-        running += change
-        most = max(most, running)
-    return grams, most
+    return grams
+
+
+def rarest_apart(grams: list[str], frequent: Mapping[str, int]) -> tuple[int, int]:
+    """The places of the two rarest grams of a word that have no place in common."""
+    counts = [frequent.get(g, 0) for g in grams]
+    # The rarest gram at each place or later.
+    later = list(range(len(grams)))
+    for p in reversed(later[:-1]):
+        later[p] = min(p, later[p + 1], key=counts.__getitem__)
+    pairs = ((p, later[p + len(g)]) for p, g in enumerate(grams) if p + len(g) < len(grams))
+    return min(pairs, key=lambda pair: counts[pair[0]] + counts[pair[1]])
+
+
+def letter_bits(word: str) -> int:
+    """The letters of a word as a set of 63 bits; one edit changes two of them at most."""
+    return reduce(or_, (1 << ord(c) % 63 for c in set(word)))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -106,21 +117,29 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                grams, most = decompose(word, frequent)
-                rarest = sorted(range(len(grams)), key=lambda p: (grams[p] in frequent, -len(grams[p])))[: most + 1]
-                asked = set(rarest)
-                rows += [(word, n, len(word), gram, p, p in asked) for p, gram in enumerate(grams)]
-            columns = ["word", "n", "size", "gram", "place", "asked"]
+                grams = decompose(word, frequent)
+                asked = rarest_apart(grams, frequent)
+                letters = letter_bits(word)
+                rows += [(word, n, letters, len(word), gram, p, p in asked) for p, gram in enumerate(grams)]
+            columns = ["word", "n", "letters", "size", "gram", "place", "asked"]
             yield pa.RecordBatch.from_pydict(dict(zip(columns, map(list, zip(*rows)))))
 
-    grams = stored(words.mapInArrow(index, "word string, n bigint, size bigint, gram string, place bigint, asked boolean"), "word-grams")
+    grams = stored(words.mapInArrow(index, "word string, n bigint, letters bigint, size bigint, gram string, place bigint, asked boolean"), "word-grams")
     # A gram of a near word of equal length keeps its place; in one that is longer by a letter it may move on by one.
-    shifts = F.array(*(F.struct(F.lit(a).alias("longer"), F.lit(b).alias("moved")) for a, b in ((0, 0), (1, 0), (1, 1))))
-    asked = grams.where("asked").select("word", "n", "size", "gram", "place", F.inline(shifts))
-    asked = asked.select("word", "n", "gram", (F.col("size") + F.col("longer")).alias("size"), (F.col("place") + F.col("moved")).alias("place"))
-    listed = grams.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "gram", "size", "place")
+    shifts = F.array(*(F.struct(F.lit(a).cast("bigint").alias("longer"), F.lit(b).cast("bigint").alias("moved")) for a, b in ((0, 0), (1, 0), (1, 1))))
+    # Lists go by the hash of gram, place and length of the word; comparing the words sorts out chance hits.
+    asked = grams.where("asked").select("word", "n", "letters", "size", "gram", "place", F.inline(shifts))
+    key = F.xxhash64("gram", F.col("size") + F.col("longer"), F.col("place") + F.col("moved"))
+    asked = asked.select("word", "n", "letters", key.alias("key"))
+    listed = grams.select(
+        F.col("word").alias("near"),
+        F.col("n").alias("near_n"),
+        F.col("letters").alias("near_letters"),
+        F.xxhash64("gram", "size", "place").alias("key"),
+    )
     once = (F.length("word") < F.length("near")) | (F.col("word") < F.col("near"))
-    pairs = asked.join(listed, ["gram", "size", "place"]).where(once & (F.levenshtein("word", "near", 1) == 1))
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    pairs = asked.join(listed, "key").where(alike & once & (F.levenshtein("word", "near", 1) == 1))
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
 

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from aeroframe.llm import spelling_variants as variants
-from aeroframe.llm.spelling_variants import decompose, spelling_variants
+from aeroframe.llm.spelling_variants import decompose, rarest_apart, spelling_variants
 
 
 def _near(a, b):
@@ -43,8 +43,11 @@ def test_variants_match_a_comparison_of_all_pairs(documents, monkeypatch):
 
 
 def test_grams_grow_until_they_are_rare():
-    assert decompose("abcab", frozenset()) == (["<a", "ab", "bc", "ca", "ab", "b>"], 2)
-    assert decompose("abcab", frozenset({"ab", "abc", "b>"})) == (["<a", "abca", "bc", "ca", "ab>", "b>"], 3)
+    assert decompose("abcab", {}) == ["<a", "ab", "bc", "ca", "ab", "b>"]
+    frequent = {"ab": 9, "abc": 8, "b>": 7, "<a": 6}
+    grams = decompose("abcab", frequent)
+    assert grams == ["<ab", "abca", "bc", "ca", "ab>", "b>"]
+    assert rarest_apart(grams, frequent) == (0, 3)
 
 
 def test_empty_table(documents):
