@@ -16,7 +16,8 @@ def load_mixed_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``*.parquet`` files are read with the readings schema, ``*.csv`` files as
     raw exports cleaned by the raw-CSV rules, and SQLite files (``*.sqlite``,
     ``*.sqlite3``, ``*.db``) by the SQLite source.  The three parts are
-    unioned by column name; a format with no files contributes no rows.
+    unioned by column name; a format with no files contributes no rows.  The
+    folder may be on any storage that Spark can open.
     """
     parquet = (
         spark.read.schema(READINGS_SCHEMA)

@@ -2,10 +2,12 @@
 
 The dashboard keeps its readings in SQLite files with a table
 ``air_quality(datetime TEXT, site TEXT, pm25 REAL, pm10 REAL, no2 REAL)``.
-This Python data source splits every file into ``rowid`` ranges and reads each
-range in its own task on the executors, so many large files load in parallel.
-The files must sit on a path every executor can open (a shared or mounted
-file system); SQLite itself stores NaN as NULL.
+SQLite itself stores NaN as NULL, and it opens only local files:
+
+* files on a path that every executor can open (a mounted file system) are split
+  into ``rowid`` ranges by a Python data source, each read in its own task;
+* files on any other storage that Spark can open (HDFS, an object store) are listed
+  and fetched by Spark, and each is read by one task from a copy on that task's disk.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import os
 import re
 import sqlite3
 import sys
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +28,14 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from aeroframe.functions.shipping import ship_by_value
 from aeroframe.schema import READING_COLUMNS
+from aeroframe.sources.storage import is_folder, is_local
 
 ship_by_value(sys.modules[__name__])
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
 DEFAULT_TABLE = "air_quality"
 DEFAULT_ROWS_PER_PARTITION = 1_000_000
+READINGS_TEXT = "datetime string, site string, pm25 double, pm10 double, no2 double"
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _ARROW_SCHEMA = pa.schema(
     [
@@ -42,6 +48,12 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
+def check_table_name(table: str) -> None:
+    """Table names become part of a statement, so only plain ones are accepted."""
+    if not _IDENTIFIER.match(table):
+        raise ValueError(f"not a table name: {table!r}")
+
+
 def sqlite_files(path: str) -> list[str]:
     """The SQLite files at ``path``: the file itself, or those below a folder.
 
@@ -58,6 +70,19 @@ def sqlite_files(path: str) -> list[str]:
     return sorted(f for f in found if not os.path.basename(f).startswith((".", "_")))
 
 
+def _readings(file: str, table: str, condition: str, values: tuple, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``table`` in a local SQLite file, in batches."""
+    with closing(sqlite3.connect(file)) as con:
+        cur = con.execute(
+            "SELECT CAST(datetime AS TEXT), CAST(site AS TEXT), CAST(pm25 AS REAL), "
+            f'CAST(pm10 AS REAL), CAST(no2 AS REAL) FROM "{table}" WHERE {condition}',
+            values,
+        )
+        while rows := cur.fetchmany(batch_rows):
+            cols = [pa.array(c, type=t.type) for c, t in zip(zip(*rows), _ARROW_SCHEMA)]
+            yield pa.RecordBatch.from_arrays(cols, schema=_ARROW_SCHEMA)
+
+
 class RowidRange(InputPartition):
     """One task's share of a file: rows with ``lo <= rowid <= hi``."""
 
@@ -70,8 +95,7 @@ class SQLiteReadingsReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path = options.get("path", "")
         self.table = options.get("table", DEFAULT_TABLE)
-        if not _IDENTIFIER.match(self.table):
-            raise ValueError(f"not a table name: {self.table!r}")
+        check_table_name(self.table)
         self.rows_per_partition = int(options.get("rowsPerPartition", DEFAULT_ROWS_PER_PARTITION))
         self.batch_rows = int(options.get("batchRows", 50_000))
 
@@ -89,22 +113,8 @@ class SQLiteReadingsReader(DataSourceReader):
     def read(self, partition: RowidRange) -> Iterator[pa.RecordBatch]:
         if not partition.path:
             return
-        con = sqlite3.connect(partition.path)
-        try:
-            cur = con.execute(
-                "SELECT CAST(datetime AS TEXT), CAST(site AS TEXT), CAST(pm25 AS REAL), "
-                f'CAST(pm10 AS REAL), CAST(no2 AS REAL) FROM "{self.table}" '
-                "WHERE rowid BETWEEN ? AND ?",
-                (partition.lo, partition.hi),
-            )
-            while rows := cur.fetchmany(self.batch_rows):
-                cols = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=t.type) for c, t in zip(cols, _ARROW_SCHEMA)],
-                    schema=_ARROW_SCHEMA,
-                )
-        finally:
-            con.close()
+        span = (partition.lo, partition.hi)
+        yield from _readings(partition.path, self.table, "rowid BETWEEN ? AND ?", span, self.batch_rows)
 
 
 class SQLiteReadingsSource(DataSource):
@@ -115,12 +125,30 @@ class SQLiteReadingsSource(DataSource):
         return "aeroframe_sqlite"
 
     def schema(self) -> str:
-        return "datetime string, site string, pm25 double, pm10 double, no2 double"
+        return READINGS_TEXT
 
     def reader(self, schema) -> DataSourceReader:
         return SQLiteReadingsReader(self.options)
 
 
+def _fetched_files(spark: SparkSession, path: str, table: str, batch_rows: int = 50_000) -> DataFrame:
+    """Rows of SQLite files on storage that only Spark can open.  Spark fetches files of up to 2 GB."""
+    check_table_name(table)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                with tempfile.NamedTemporaryFile(suffix=SQLITE_SUFFIXES[0]) as copy:
+                    copy.write(content.as_buffer())
+                    copy.flush()
+                    yield from _readings(copy.name, table, "true", (), batch_rows)
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if is_folder(spark, path):
+        files = files.option("pathGlobFilter", f"*{{{','.join(SQLITE_SUFFIXES)}}}")
+    return files.load(path).select("content").mapInArrow(read, READINGS_TEXT)
+
+
 def read_sqlite_readings(
     spark: SparkSession,
     path: str,
@@ -128,13 +156,12 @@ def read_sqlite_readings(
     rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Readings from every SQLite file at ``path``, with ``datetime`` parsed to ``timestamp_ntz``."""
-    spark.dataSource.register(SQLiteReadingsSource)
-    raw = (
-        spark.read.format(SQLiteReadingsSource.name())
-        .option("table", table)
-        .option("rowsPerPartition", str(rows_per_partition))
-        .load(path)
-    )
+    if is_local(spark, path):
+        spark.dataSource.register(SQLiteReadingsSource)
+        source = spark.read.format(SQLiteReadingsSource.name()).option("table", table)
+        raw = source.option("rowsPerPartition", str(rows_per_partition)).load(path)
+    else:
+        raw = _fetched_files(spark, path, table)
     return raw.withColumn("datetime", F.col("datetime").try_cast("timestamp_ntz")).select(
         *READING_COLUMNS
     )

@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on the machine's own or mounted file system, where any program can open it."""
+    fs, _ = _fs_and_path(spark, path)
+    return fs.getUri().getScheme() == "file"
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()

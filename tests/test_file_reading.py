@@ -1,11 +1,13 @@
 """Files that are old, in parts, quoted or missing."""
 
 import os
+import sqlite3
 
 import pytest
 
 from aeroframe.plans import ingest, live
 from aeroframe.sources.csv_files import export_csv, read_export_csv, read_raw_csv
+from aeroframe.sources.mixed import load_mixed_folder
 from aeroframe.sources.sqlite import read_sqlite_readings
 from aeroframe.sources.tables import table_path
 
@@ -32,6 +34,26 @@ def test_missing_sqlite_path_is_an_error(spark, scratch):
         read_sqlite_readings(spark, f"{scratch}/nothing").count()
 
 
+def test_mixed_folder_on_storage_that_only_spark_can_open(spark, scratch):
+    """A mounted view of the scratch folder stands in for remote storage; its paths mean nothing to SQLite."""
+    os.makedirs(f"{scratch}/deep")
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write("Date,Site,PM2.5\n2024-01-01,A,1\n")
+    spark.sql("SELECT timestamp_ntz'2024-01-02' datetime, 'B' site, 2D pm25, 0D pm10, 0D no2").write.parquet(f"{scratch}/b")
+    for i, name in enumerate(["deep/c.sqlite", "d.db"]):
+        with sqlite3.connect(f"{scratch}/{name}") as con:
+            con.execute("CREATE TABLE air_quality(datetime TEXT, site TEXT, pm25 REAL, pm10 REAL, no2 REAL)")
+            con.execute(f"INSERT INTO air_quality VALUES ('2024-01-03 05:00:00', 'C{i}', {3 + i}, NULL, 0.5)")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.remote.link./data", f"file://{scratch}")
+    rows = load_mixed_folder(spark, "viewfs://remote/data").collect()
+    assert sorted((r.site, r.pm25, r.datetime.day) for r in rows) == [("A", 1, 1), ("B", 2, 2), ("C0", 3, 3), ("C1", 4, 3)]
+    one = read_sqlite_readings(spark, "viewfs://remote/data/d.db").collect()
+    assert [(r.site, r.no2, r.pm10) for r in one] == [("C1", 0.5, None)]
+    os.makedirs(f"{scratch}/deep/empty")
+    assert read_sqlite_readings(spark, "viewfs://remote/data/deep/empty").count() == 0
+
+
 def test_export_keeps_odd_names(spark, scratch):
     names = ["a\nb", "a\r\nb", "", None, " x ", 'q"q', "a,b", "\\", '"', "NULL"]
     rows = spark.createDataFrame(list(enumerate(names)), "n int, site string")
