@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DoubleType,
-    IntegerType,
     StringType,
     StructField,
     StructType,
@@ -18,38 +17,22 @@ from aeroframe.operators import cleaning, selection, thresholds, weekly
 from aeroframe.plans import common
 from aeroframe.sources.storage import job_dir, read_table, write_table
 from aeroframe.schema import POLLUTANTS, RAW_CSV_HEADERS, READINGS_SCHEMA
-from aeroframe.sources import csv_files, incremental, parquet_files
+from aeroframe.sources import checked_rows, csv_files, incremental, parquet_files
 from aeroframe.sources.mixed import load_mixed_folder
 from aeroframe.sources.sqlite import read_sqlite_readings
 from aeroframe.streaming import raw_files
 
-REJECT_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("line_no", IntegerType()),
-        StructField("reason", StringType()),
-    ]
-)
-
-
-def clean_into(raw: DataFrame, folder: str) -> tuple[str, str]:
-    """Clean raw rows into ``folder/readings`` and quarantine dropped rows in ``folder/rejected``."""
-    readings_path, rejected_path = f"{folder}/readings", f"{folder}/rejected"
-    write_table(cleaning.clean_raw(raw), readings_path)
-    write_table(cleaning.rejected_rows(raw), rejected_path)
-    return readings_path, rejected_path
-
 
 def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine written by ``clean_into``: ``source_file, line_no, reason``."""
-    return read_table(spark, f"{folder}/rejected", REJECT_SCHEMA)
+    """The quarantine of a cleaning job's ``folder``: ``source_file, line_no, reason``."""
+    return checked_rows.checked_rejects(spark, f"{folder}/rows")
 
 
 def clean_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw exports into the stored readings table, quarantining dropped rows."""
     folder = job_dir(spark, "clean_raw_csv", out_dir)
-    readings_path, _ = clean_into(common.raw_measurements(spark, data_dir), folder)
-    return read_table(spark, readings_path, READINGS_SCHEMA)
+    checked_rows.write_checked(common.raw_measurements(spark, data_dir), f"{folder}/rows")
+    return checked_rows.checked_readings(spark, f"{folder}/rows")
 
 
 def raw_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +62,8 @@ def raw_weekly_trend(spark: SparkSession, data_dir: str, out_dir: str | None = N
     computed from the stored readings and written too.
     """
     folder = job_dir(spark, "raw_weekly_trend", out_dir)
-    readings_path, _ = clean_into(common.raw_measurements(spark, data_dir), folder)
-    stored = read_table(spark, readings_path, READINGS_SCHEMA)
+    checked_rows.write_checked(common.raw_measurements(spark, data_dir), f"{folder}/rows")
+    stored = checked_rows.checked_readings(spark, f"{folder}/rows")
     w = thresholds.flag_exceedances(
         weekly.weekly_stats(selection.to_long(stored, POLLUTANTS)), common.guidelines(spark, data_dir)
     ).select(*weekly.WEEKLY_COLUMNS, "guideline", "exceeds")

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Tasks that write few partitions keep their files open instead of sorting rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state (first deliveries, latest status) lives in RocksDB on
     # local disk rather than on the executor heap, with changelog checkpoints.
     "spark.sql.streaming.stateStore.providerClass": (

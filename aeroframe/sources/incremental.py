@@ -12,23 +12,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from aeroframe.operators.cleaning import clean_raw, rejected_rows
+from aeroframe.sources.checked_rows import checked_readings, checked_rejects, write_checked
 from aeroframe.sources.storage import path_exists, read_table, write_table
-from aeroframe.schema import READINGS_SCHEMA
 
 LOAD_ID = StructField("load_id", StringType())
 LEDGER_SCHEMA = StructType([StructField("source_file", StringType()), LOAD_ID])
-REJECTED_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("line_no", IntegerType()),
-        StructField("reason", StringType()),
-    ]
-)
-
 
 def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/ledger"
@@ -46,28 +36,23 @@ def ingest_batch(spark: SparkSession, raw_rows: DataFrame, folder: str) -> int:
         return 0
     load_id = f"load-{uuid.uuid4().hex}"
     rows = raw_rows.join(new, "source_file", "left_semi")
-    write_table(clean_raw(rows), f"{folder}/readings/load_id={load_id}")
-    write_table(rejected_rows(rows), f"{folder}/rejected/load_id={load_id}")
+    write_checked(rows, f"{folder}/rows/load_id={load_id}")
     # One file appears whole or not at all, and so does the load.
     write_table(new.select("source_file").coalesce(1), f"{folder}/ledger/load_id={load_id}")
     return n_new
 
 
-def _recorded(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
-    """Rows of ``table`` from the loads in the ledger."""
-    path = f"{folder}/{table}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = read_table(spark, path, StructType([*schema.fields, LOAD_ID]))
+def _recorded(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` that come from loads in the ledger."""
     loads = ingested_files(spark, folder).select("load_id").distinct()
-    return rows.join(loads, "load_id", "left_semi").select(*schema.fieldNames())
+    return rows.join(loads, "load_id", "left_semi").drop("load_id")
 
 
 def ingested_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The readings table built by the batches so far."""
-    return _recorded(spark, folder, "readings", READINGS_SCHEMA)
+    return _recorded(spark, folder, checked_readings(spark, f"{folder}/rows", [LOAD_ID]))
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of the batches so far: ``source_file, line_no, reason``."""
-    return _recorded(spark, folder, "rejected", REJECTED_SCHEMA)
+    return _recorded(spark, folder, checked_rejects(spark, f"{folder}/rows", [LOAD_ID]))

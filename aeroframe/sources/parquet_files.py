@@ -11,21 +11,17 @@ from aeroframe.schema import READINGS_SCHEMA
 MONTHLY_SCHEMA = StructType([*READINGS_SCHEMA.fields, StructField("month", StringType())])
 
 
-def write_monthly(readings: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_monthly(readings: DataFrame, path: str) -> None:
     """Write readings as Parquet partitioned by ``month`` (``YYYY-MM`` of ``datetime``).
 
-    Rows are range-partitioned on time, so each task writes a contiguous span
-    -- one or two month folders -- whatever the skew between sites, and files
-    are sorted by site and time within a month for tight row-group statistics.
+    The input is read once.  Rows are dealt out by month, and adaptive execution then splits months that
+    are too large for a task and joins small ones.  Files are sorted by site and time for tight
+    row-group statistics.
     """
-    with_month = readings.withColumn("month", F.date_format("datetime", "yyyy-MM"))
-    ranged = (
-        with_month.repartitionByRange(partitions, "month", "datetime")
-        if partitions
-        else with_month.repartitionByRange("month", "datetime")
-    )
     (
-        ranged.sortWithinPartitions("month", "site", "datetime")
+        readings.withColumn("month", F.date_format("datetime", "yyyy-MM"))
+        .hint("rebalance", "month")
+        .sortWithinPartitions("month", "site", "datetime")
         .write.mode("errorifexists")
         .partitionBy("month")
         .parquet(path)

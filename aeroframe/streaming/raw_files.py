@@ -2,7 +2,7 @@
 
 Each landing file is one raw export, read whole by the micro-batch that picks
 it up.  Every micro-batch writes its cleaned readings and its quarantined rows
-into partitions named by the batch id, so a batch run again after a failure
+in one pass into a partition named by the batch id, so a batch run again after a failure
 replaces its own output; the file source's checkpoint records which files are
 done, so a restart neither loses nor repeats a file.
 """
@@ -10,13 +10,15 @@ done, so a restart neither loses nor repeats a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField
 
-from aeroframe.operators.cleaning import clean_raw, rejected_rows
-from aeroframe.sources.storage import path_exists, read_table, write_table
-from aeroframe.schema import RAW_SCHEMA, READING_COLUMNS, READINGS_SCHEMA
+from aeroframe.schema import RAW_SCHEMA
+from aeroframe.sources.checked_rows import checked_readings, write_checked
 from aeroframe.sources.csv_files import RAW_CSV_OPTIONS, STREAM_POSITIONS, name_fields
 from aeroframe.streaming.runner import file_stream, run_batches
 
+BATCH_ID = StructField("batch_id", LongType())
+
 
 def raw_file_stream(
     spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
@@ -37,19 +39,15 @@ def raw_file_stream(
 
 
 def clean_stream(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
-    """Clean each micro-batch into ``folder/readings``, quarantining drops in ``folder/rejected``."""
+    """Check each micro-batch into ``folder/rows``, readings and dropped rows apart."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A batch run again after a failure replaces its own partial output.
-        write_table(clean_raw(batch), f"{folder}/readings/batch_id={batch_id}", mode="overwrite")
-        write_table(rejected_rows(batch), f"{folder}/rejected/batch_id={batch_id}", mode="overwrite")
+        write_checked(batch, f"{folder}/rows/batch_id={batch_id}", mode="overwrite")
 
     run_batches(stream, handle, f"{folder}/checkpoint")
     return cleaned_readings(spark, folder)
 
 
 def cleaned_readings(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{folder}/readings"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], READINGS_SCHEMA)
-    return read_table(spark, path, READINGS_SCHEMA).select(*READING_COLUMNS)
+    return checked_readings(spark, f"{folder}/rows", [BATCH_ID]).drop("batch_id")

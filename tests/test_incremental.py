@@ -64,5 +64,5 @@ def test_csv_landing_stream_restart(spark, scratch):
             f.write(header + line)
     again = ingest.stream_clean(spark, landing, folder, fmt="csv", max_files_per_trigger=1)
     assert again.count() == 2
-    rejected = spark.read.parquet(os.path.join(folder, "rejected")).select("reason").collect()
+    rejected = ingest.read_rejected(spark, folder).select("reason").collect()
     assert sorted(r.reason for r in rejected) == ["bad_date", "missing_site"]
