@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from aeroframe.functions.shipping import ship_by_value
 from aeroframe.schema import RAW_CSV_HEADERS
+from aeroframe.sources.split_csv import read_split_csv
 
 ship_by_value(sys.modules[__name__])
 
@@ -32,7 +33,8 @@ def positions(columns: int) -> StructType:
 
 # Streams have to fix the number of columns before the files arrive.
 STREAM_POSITIONS = positions(256)
-# Quoted fields may span lines, so a file is read by one task.
+# Quoted fields may span lines, so a file is read by one task, unless it is larger than this.
+SPLIT_BYTES = 256 << 20
 RAW_CSV_OPTIONS = {
     "header": "false", "escape": '"', "multiLine": "true", "recursiveFileLookup": "true",
 }
@@ -41,8 +43,8 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MISSING_FIELD = "\0"
 
 
-def _named_fields(headers: Mapping[str, str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function over batches of ``path, file name, fields...`` that arranges fields by header."""
+def _places(headers: Mapping[str, str]) -> Callable[[str, list[str | None]], list[int | None]]:
+    """A function that finds the wanted ``headers`` in the header row of a file."""
 
     def places(path: str, header: list[str | None]) -> list[int | None]:
         found = {(name or "").strip("\ufeff \t"): i for i, name in reversed(list(enumerate(header)))}
@@ -53,6 +55,13 @@ def _named_fields(headers: Mapping[str, str]) -> Callable[[Iterable[pa.RecordBat
             raise ValueError(f"{path} has no column {' or '.join(missing)}")
         return [found.get(name) for name in headers]
 
+    return places
+
+
+def _named_fields(headers: Mapping[str, str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function over batches of ``path, file name, fields...`` that arranges fields by header."""
+    places = _places(headers)
+
     def arrange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, order = None, []
         for batch in batches:
@@ -96,20 +105,34 @@ def _widest_header(spark: SparkSession, path: str, options: Mapping[str, str]) -
     return headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0
 
 
+def _largest_file(spark: SparkSession, path: str, options: Mapping[str, str]) -> int:
+    """Size in bytes, from the file listing alone."""
+    files = spark.read.format("binaryFile").options(**options).load(path)
+    return files.agg(F.max("length")).first()[0] or 0
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
     glob: str | None = None,
     headers: Mapping[str, str] = RAW_CSV_HEADERS,
+    split_above: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Raw CSV rows as text with ``source_file`` (the file name) and ``line_no`` (NULL).
 
     ``headers`` names further pollutants' columns, such as ``{"SO2": "so2_raw"}``
     besides the usual ones; see ``name_fields``.  Files may have any number of columns.
+    Files of more than ``split_above`` bytes are read by many tasks.
     """
     files = {"recursiveFileLookup": "true"} | ({"pathGlobFilter": glob} if glob else {})
-    schema = positions(max(_widest_header(spark, path, files), 32))
-    return name_fields(spark.read.schema(schema).options(**RAW_CSV_OPTIONS | files).csv(path), headers)
+    schema, options = positions(max(_widest_header(spark, path, files), 32)), RAW_CSV_OPTIONS | files
+    whole = spark.read.schema(schema).options(**options).csv(path)
+    if _largest_file(spark, path, files) <= split_above:
+        return name_fields(whole, headers)
+    parts = read_split_csv(spark, path, split_above, schema, _places(headers), options)
+    fields = [F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(headers.values())]
+    parts = parts.select("source_file", F.lit(None).cast("int").alias("line_no"), *fields)
+    return name_fields(whole.where(F.col("_metadata.file_size") <= split_above), headers).unionByName(parts)
 
 
 def write_raw_csv(readings: DataFrame, path: str) -> None:
