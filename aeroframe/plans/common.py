@@ -18,6 +18,8 @@ SPAN_END = "2025-06-30"
 PREFERRED_SITE = "Birmingham"
 # Delay after the reading time beyond which a feed message counts as late.
 LATE_AFTER_HOURS = 48
+# Time without any message from a site after which an alarm is raised.
+SILENT_AFTER_HOURS = 72
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

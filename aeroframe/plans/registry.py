@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "kpi_from_rollup": rollups.kpi_from_rollup,
     "sampled_weekly_trend": rollups.sampled_weekly_trend,
     "series_downsample": rollups.series_downsample,
+    "period_percentiles": rollups.period_percentiles,
     "monthly_trend": reports.monthly_trend,
     "site_latest_status": reports.site_latest_status,
     "data_capture": reports.data_capture,
@@ -72,6 +73,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream_kpi_summary": live.stream_kpi_summary,
     "stream_exceedance_alerts": live.stream_exceedance_alerts,
     "stream_site_status": live.stream_site_status,
+    "stream_silent_sites": live.stream_silent_sites,
     "incremental_rollup_refresh": live.incremental_rollup_refresh,
 }
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.operators import downsample, rollup, sampling, selection
+from aeroframe.operators import downsample, percentiles, rollup, sampling, selection
 from aeroframe.plans import common
 from aeroframe.sources.storage import job_dir, read_table
 from aeroframe.schema import MONTHLY_ROLLUP_SCHEMA, POLLUTANTS
@@ -52,6 +52,36 @@ def _stored_or_built(spark: SparkSession, data_dir: str, job: str, rollup_path:
     return build_daily_rollup(spark, data_dir, f"{job_dir(spark, job)}/rollup")
 
 
+def build_daily_distributions(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the distribution of each site's daily values to ``path``, by month, and read it back."""
+    daily = percentiles.daily_distributions(selection.to_long(common.readings(spark, data_dir)))
+    daily = daily.withColumn("month", F.date_format("day", "yyyy-MM"))
+    daily.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(path)
+    return read_table(spark, path, daily.schema)
+
+
+def period_percentiles(
+    spark: SparkSession,
+    data_dir: str,
+    pollutants: Iterable[str] = POLLUTANTS,
+    sites: Iterable[str] = (),
+    start: str | None = None,
+    end: str | None = None,
+    summary_path: str | None = None,
+) -> DataFrame:
+    """Median, 90th and 98th percentile per pollutant and week, month and year, from a stored daily summary.
+
+    Builds the summary first unless ``summary_path`` names a stored one.  All sites are pooled
+    unless some are chosen.
+    """
+    if summary_path:
+        schema = percentiles.daily_distributions(selection.to_long(common.readings(spark, data_dir))).schema
+        daily = read_table(spark, summary_path, schema.add("month", "string"))
+    else:
+        daily = build_daily_distributions(spark, data_dir, f"{job_dir(spark, 'period_percentiles')}/summary")
+    return percentiles.period_percentiles(rollup.select_days(daily, pollutants, sites, start, end))
+
+
 def weekly_from_rollup(
     spark: SparkSession,
     data_dir: str,
