@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe.operators import feed as feed_ops
-from aeroframe.operators import listed_sites, selection, weekly
+from aeroframe.operators import changes, episodes, listed_sites, name_matches, selection, weekly
 from aeroframe.operators.cleaning import clean_raw
 from aeroframe.plans import common
 from aeroframe.schema import READING_COLUMNS
@@ -54,13 +55,18 @@ def annual_site_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def neighbour_comparison(spark: SparkSession, data_dir: str, km: float = 10.0) -> DataFrame:
-    """Each site's daily means beside the median of the sites within ``km``."""
+def _daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``site_id, pollutant, day, mean_value`` of listed sites."""
     long = listed_sites.with_site_id(
         selection.to_long(common.readings(spark, data_dir)), common.site_names(spark, data_dir)
     )
     days = weekly.partial_stats(long, ["site_id", "pollutant", F.to_date("datetime").alias("day")])
-    means = weekly.with_mean(days).select("site_id", "pollutant", "day", F.col("mean_value").alias("site_mean"))
+    return weekly.with_mean(days).select("site_id", "pollutant", "day", "mean_value")
+
+
+def neighbour_comparison(spark: SparkSession, data_dir: str, km: float = 10.0) -> DataFrame:
+    """Each site's daily means beside the median of the sites within ``km``."""
+    means = _daily_means(spark, data_dir).withColumnRenamed("mean_value", "site_mean")
     near = listed_sites.site_pairs_within(common.sites(spark, data_dir), km)
     others = means.withColumnsRenamed({"site_id": "neighbour_id", "site_mean": "neighbour_mean"})
     compared = means.join(near, "site_id").join(others, ["neighbour_id", "pollutant", "day"])
@@ -70,6 +76,46 @@ def neighbour_comparison(spark: SparkSession, data_dir: str, km: float = 10.0) -
     return medians.withColumn("difference", F.col("site_mean") - F.col("neighbour_median"))
 
 
+def instrument_faults(spark: SparkSession, data_dir: str, km: float = 10.0) -> DataFrame:
+    """Days from which a site reads at another level than before, compared with the sites within ``km``."""
+    return changes.level_changes(neighbour_comparison(spark, data_dir, km))
+
+
+def pollution_episodes(
+    spark: SparkSession, data_dir: str, km: float = 10.0, out_dir: str | None = None
+) -> DataFrame:
+    """Days above the 24-hour limit that hang together at sites within ``km``, as one row per episode.
+
+    Which site days belong to which episode is written to ``episode_days`` in the job folder.
+    """
+    means = _daily_means(spark, data_dir).join(common.period_guidelines(spark, data_dir), "pollutant")
+    above = means.where(F.col("mean_value") > F.col("guideline_24h")).select("pollutant", "site_id", "day", "mean_value")
+    near = listed_sites.site_pairs_within(common.sites(spark, data_dir), km)
+    path, days = f"{job_dir(spark, 'pollution_episodes', out_dir)}/episode_days", episodes.episode_days(above, near)
+    write_table(days, path)
+    return episodes.episodes(read_table(spark, path, days.schema))
+
+
+def unlisted_site_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The three most similar known sites of every site name that readings use but the lookup lacks.
+
+    Names that resemble no site are written to ``unmatched_names`` in the job folder.
+    """
+    listed, folder = common.site_names(spark, data_dir), job_dir(spark, "unlisted_site_matches", out_dir)
+    sources = [common.readings(spark, data_dir), common.feed(spark, data_dir), clean_raw(common.raw_measurements(spark, data_dir))]
+    # Each source is reduced to its distinct names before they are put together.
+    used = reduce(DataFrame.union, (s.select(F.col("site").alias("name")).distinct() for s in sources))
+    names = used.where("name is not null").distinct().join(listed, "name", "left_anti")
+    write_table(names, f"{folder}/unlisted_names")
+    names = read_table(spark, f"{folder}/unlisted_names", names.schema)
+    shown = common.sites(spark, data_dir).select("site_id", F.col("display_name").alias("spelling"))
+    found = name_matches.similar_sites(names, listed.select("site_id", F.col("name").alias("spelling")).union(shown))
+    write_table(found, f"{folder}/matches")
+    found = read_table(spark, f"{folder}/matches", found.schema)
+    write_table(names.join(found, "name", "left_anti"), f"{folder}/unmatched_names")
+    return found
+
+
 def merged_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw exports, stored readings and the feed as one stored table by site id and time.
 

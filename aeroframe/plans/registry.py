@@ -50,6 +50,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "site_status_runs": reports.site_status_runs,
     "annual_site_summary": listed_sites.annual_site_summary,
     "neighbour_comparison": listed_sites.neighbour_comparison,
+    "instrument_faults": listed_sites.instrument_faults,
+    "pollution_episodes": listed_sites.pollution_episodes,
+    "unlisted_site_matches": listed_sites.unlisted_site_matches,
     "merged_readings": listed_sites.merged_readings,
     "roadside_comparison_export": listed_sites.roadside_comparison_export,
     "clean_raw_csv": ingest.clean_raw_csv,
