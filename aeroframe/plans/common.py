@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroframe.schema import POLLUTANTS
 from aeroframe.sources import tables
 
 # The standard dashboard selection: the busiest monitoring site next to the
@@ -22,8 +25,9 @@ LATE_AFTER_HOURS = 48
 SILENT_AFTER_HOURS = 72
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load_readings(spark, tables.table_path(data_dir, "air_quality"))
+def readings(spark: SparkSession, data_dir: str, pollutants: str | Iterable[str] = POLLUTANTS) -> DataFrame:
+    """The stored readings, with the columns of further ``pollutants`` that its files hold."""
+    return tables.load_readings(spark, tables.table_path(data_dir, "air_quality"), pollutants=pollutants)
 
 
 def guidelines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.operators import catalog, kpis, report, selection, thresholds, weekly
 from aeroframe.plans import common
-from aeroframe.schema import POLLUTANTS, check_pollutants
+from aeroframe.schema import POLLUTANTS
 
 DateLike = str | dt.date
 
@@ -31,7 +31,7 @@ def _weekly_flagged(
     include_end_day: bool = True,
 ) -> DataFrame:
     long = selection.select_readings(
-        common.readings(spark, data_dir), pollutants, sites, start, end, include_end_day
+        common.readings(spark, data_dir, pollutants), pollutants, sites, start, end, include_end_day
     )
     flagged = thresholds.flag_exceedances(weekly.weekly_stats(long), common.guidelines(spark, data_dir))
     return flagged.select(*weekly.WEEKLY_COLUMNS, "guideline", "exceeds")
@@ -50,7 +50,6 @@ def weekly_trend(
     With the pollutant's guideline and an ``exceeds`` flag (mean strictly above
     the guideline), ordered by week.
     """
-    check_pollutants(pollutant)
     return _weekly_flagged(spark, data_dir, [pollutant], sites, start, end).orderBy("week")
 
 
@@ -66,9 +65,8 @@ def weekly_end_day_excluded(
 
     This is the other reading of a bare end date: rows before ``end`` 00:00.
     """
-    check_pollutants(pollutant)
     long = selection.select_readings(
-        common.readings(spark, data_dir), [pollutant], sites, start, end, include_end_day=False
+        common.readings(spark, data_dir, [pollutant]), [pollutant], sites, start, end, include_end_day=False
     )
     return weekly.weekly_stats(long).orderBy("week")
 
@@ -110,7 +108,7 @@ def _kpis(
     start: DateLike | None,
     end: DateLike | None,
 ) -> DataFrame:
-    long = selection.select_readings(common.readings(spark, data_dir), pollutants, sites, start, end)
+    long = selection.select_readings(common.readings(spark, data_dir, pollutants), pollutants, sites, start, end)
     return kpis.kpi_summary(long, common.guidelines(spark, data_dir))
 
 
@@ -195,7 +193,7 @@ def select_readings(
 ) -> DataFrame:
     """Readings of the chosen pollutants, sites and dates in long form."""
     return selection.select_readings(
-        common.readings(spark, data_dir), pollutants, sites, start, end, include_end_day
+        common.readings(spark, data_dir, pollutants), pollutants, sites, start, end, include_end_day
     )
 
 
@@ -247,7 +245,7 @@ def weekly_status(
     end: DateLike = common.SPAN_END,
 ) -> DataFrame:
     """Status band of each pooled weekly mean, for colouring trend points."""
-    long = selection.select_readings(common.readings(spark, data_dir), pollutants, sites, start, end)
+    long = selection.select_readings(common.readings(spark, data_dir, pollutants), pollutants, sites, start, end)
     w = weekly.weekly_stats(long)
     c = thresholds.classify(w, "mean_value", common.status_bands(spark, data_dir))
     return c.select("pollutant", "week", "mean_value", "status", "color")

@@ -100,7 +100,7 @@ def export_selection(
     end: str | None = common.YEAR_END,
 ) -> DataFrame:
     """A selection exported as CSV with a header, then read back with its types."""
-    sel = selection.select_readings(common.readings(spark, data_dir), pollutants, sites, start, end)
+    sel = selection.select_readings(common.readings(spark, data_dir, pollutants), pollutants, sites, start, end)
     path = f"{job_dir(spark, 'export_selection', out_dir)}/export"
     csv_files.export_csv(sel, path)
     return csv_files.read_export_csv(spark, path, EXPORT_SCHEMA)

@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "sampled_weekly_trend": rollups.sampled_weekly_trend,
     "series_downsample": rollups.series_downsample,
     "period_percentiles": rollups.period_percentiles,
+    "pollutant_dashboard": rollups.pollutant_dashboard,
     "monthly_trend": reports.monthly_trend,
     "site_latest_status": reports.site_latest_status,
     "data_capture": reports.data_capture,

@@ -7,13 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeroframe.operators import downsample, percentiles, rollup, sampling, selection
+from aeroframe.operators import downsample, percentiles, rollup, sampling, selection, thresholds
 from aeroframe.plans import common
 from aeroframe.sources.storage import job_dir, read_table
-from aeroframe.schema import MONTHLY_ROLLUP_SCHEMA, POLLUTANTS
+from aeroframe.schema import MONTHLY_ROLLUP_SCHEMA, POLLUTANTS, check_pollutants
 
 
-def build_daily_rollup(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def build_daily_rollup(
+    spark: SparkSession, data_dir: str, path: str, pollutants: Iterable[str] = POLLUTANTS
+) -> DataFrame:
     """Write the daily rollup of the readings to ``path`` and read it back.
 
     The table is partitioned by ``month`` (``YYYY-MM`` of ``day``) and sorted
@@ -22,7 +24,8 @@ def build_daily_rollup(spark: SparkSession, data_dir: str, path: str) -> DataFra
     task an equal, contiguous share, so a month is written by one or a few
     tasks whatever the skew between sites.
     """
-    daily = rollup.daily_rollup(selection.to_long(common.readings(spark, data_dir)))
+    readings = common.readings(spark, data_dir, pollutants)
+    daily = rollup.daily_rollup(selection.to_long(readings, check_pollutants(pollutants, readings)))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         daily.withColumn("month", F.date_format("day", "yyyy-MM"))
@@ -46,10 +49,33 @@ def daily_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return build_daily_rollup(spark, data_dir, path).select(*rollup.ROLLUP_COLUMNS)
 
 
-def _stored_or_built(spark: SparkSession, data_dir: str, job: str, rollup_path: str | None) -> DataFrame:
+def _stored_or_built(
+    spark: SparkSession, data_dir: str, job: str, rollup_path: str | None, pollutants: Iterable[str]
+) -> DataFrame:
     if rollup_path:
         return read_daily_rollup(spark, rollup_path)
-    return build_daily_rollup(spark, data_dir, f"{job_dir(spark, job)}/rollup")
+    return build_daily_rollup(spark, data_dir, f"{job_dir(spark, job)}/rollup", pollutants)
+
+
+def pollutant_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    pollutants: Iterable[str] = POLLUTANTS,
+    sites: Iterable[str] = (),
+    start: str | None = None,
+    end: str | None = None,
+    rollup_path: str | None = None,
+) -> DataFrame:
+    """Weekly figures with status bands beside each pollutant's overall figures, from the stored rollup.
+
+    A further pollutant needs only its column in newly stored readings, its guideline and its bands.
+    """
+    daily = _stored_or_built(spark, data_dir, "pollutant_dashboard", rollup_path, pollutants)
+    days, limits = rollup.select_days(daily, pollutants, sites, start, end), common.guidelines(spark, data_dir)
+    weeks = rollup.weekly_trend_from_daily(days, limits)
+    overall = rollup.kpis_from_daily(days, limits).select("pollutant", F.col("mean_value").alias("overall_mean"), "exceedance_weeks")
+    rated = thresholds.classify(weeks, "mean_value", common.status_bands(spark, data_dir))
+    return rated.join(overall, "pollutant").select(*weeks.columns, "status", "color", "overall_mean", "exceedance_weeks")
 
 
 def build_daily_distributions(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -95,7 +121,7 @@ def weekly_from_rollup(
 
     Builds the rollup first unless ``rollup_path`` names a stored one.
     """
-    daily = _stored_or_built(spark, data_dir, "weekly_from_rollup", rollup_path)
+    daily = _stored_or_built(spark, data_dir, "weekly_from_rollup", rollup_path, pollutants)
     days = rollup.select_days(daily, pollutants, sites, start, end)
     return rollup.weekly_trend_from_daily(days, common.guidelines(spark, data_dir)).orderBy(
         "pollutant", "week"
@@ -112,7 +138,7 @@ def kpi_from_rollup(
     rollup_path: str | None = None,
 ) -> DataFrame:
     """The KPI summary answered from the stored daily rollup instead of the readings."""
-    daily = _stored_or_built(spark, data_dir, "kpi_from_rollup", rollup_path)
+    daily = _stored_or_built(spark, data_dir, "kpi_from_rollup", rollup_path, pollutants)
     days = rollup.select_days(daily, pollutants, sites, start, end)
     k = rollup.kpis_from_daily(days, common.guidelines(spark, data_dir))
     return k.select("pollutant", "mean_value", "min_value", "max_value", "guideline", "exceedance_weeks")

@@ -7,14 +7,17 @@ declared schema skips inference, fixes the types (``datetime`` is always
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from aeroframe.operators.cleaning import clean_raw
 from aeroframe.schema import (
     FEED_SCHEMA,
     GUIDELINES_SCHEMA,
     POLLUTANT_NOTES_SCHEMA,
+    POLLUTANTS,
     RAW_SCHEMA,
     READINGS_SCHEMA,
     STATUS_BANDS_SCHEMA,
@@ -32,15 +35,28 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def load_readings(spark: SparkSession, path: str, format: str | None = None) -> DataFrame:
+def _further_measures(spark: SparkSession, path: str, pollutants: str | Iterable[str]) -> list[StructField]:
+    """Columns of ``pollutants`` beyond the usual ones that any of the files at ``path`` has."""
+    names = {pollutants} if isinstance(pollutants, str) else set(pollutants)
+    if names <= set(POLLUTANTS):
+        return []
+    # Only then are the schemas of all files looked at.
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
+    return [f for f in found if f.name in names - set(POLLUTANTS) and isinstance(f.dataType, DoubleType)]
+
+
+def load_readings(
+    spark: SparkSession, path: str, format: str | None = None, pollutants: str | Iterable[str] = POLLUTANTS
+) -> DataFrame:
     """Readings ``datetime, site, pm25, pm10, no2`` from Parquet, raw CSV or SQLite.
 
     ``format`` defaults to Parquet.  CSV exports are cleaned by the raw-CSV
-    rules; SQLite files are read in parallel by the SQLite data source.
+    rules; SQLite files are read in parallel by the SQLite data source.  Parquet
+    tables may hold further ``pollutants``, NULL in files written before these had a column.
     """
     fmt = (format or "parquet").lower()
     if fmt == "parquet":
-        return _read(spark, path, READINGS_SCHEMA)
+        return _read(spark, path, StructType([*READINGS_SCHEMA.fields, *_further_measures(spark, path, pollutants)]))
     if fmt == "csv":
         return clean_raw(read_raw_csv(spark, path))
     if fmt == "sqlite":
