@@ -199,10 +199,14 @@ def learn_rules(
     least ``min_precision`` of the held-back rows it covers (a third of the sample) are bad.  No
     labelled rows, or none that are bad, give no rules.
     """
+    labelled = labelled.where(F.col(bad).isNotNull())
+    # Twice the wanted share of all hashes is enough; without this limit, every task would send a whole sample.
+    share = min(2 * sample_rows / max(labelled.count(), 1), 1.0)
+    chosen = F.xxhash64(*features)
     rows = (
-        labelled.where(F.col(bad).isNotNull())
+        labelled.where(chosen <= F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1)))
         .select(*features, F.col(bad).cast("double").alias("_bad"))
-        .orderBy(F.xxhash64(*features), "_bad")
+        .orderBy(chosen, "_bad")
         .limit(sample_rows)
         .collect()
     )

@@ -65,7 +65,13 @@ def _buckets(codes: np.ndarray, solid: np.ndarray, at: np.ndarray) -> np.ndarray
 
 
 def _script_bits(codes: np.ndarray) -> np.ndarray:
-    return _BITS[np.searchsorted(_STARTS, codes, side="right") - 1]
+    bits = _BITS[np.searchsorted(_STARTS, codes, side="right") - 1]
+    # Single letters among the signs, such as 々 and ℂ, belong to no script of the table.
+    signs = np.flatnonzero((bits == 0) & (codes > 0x7F))
+    if len(signs):
+        found, number = np.unique(codes[signs], return_inverse=True)
+        bits[signs] = np.array([1 << 12 if _LETTER.match(chr(c)) else 0 for c in found], np.uint16)[number]
+    return bits
 
 
 def train_languages(

@@ -59,8 +59,10 @@ def repeated_lines(docs: DataFrame, window: int, long_line: int, id_col: str, te
     fingerprints = windows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     matched = windows.join(fingerprints.select("fingerprint"), "fingerprint")
     place = F.struct("id", "first")
-    earliest = matched.groupBy("run").agg(F.min(place).alias("earliest"))
-    later = matched.join(earliest, "run").where(place > F.col("earliest"))
+    earliest = matched.groupBy("run").agg(F.min(F.struct("id", "first", "last")).alias("earliest"))
+    # A run that overlaps its own first occurrence, as in lines that alternate, is no copy of it.
+    after = (F.col("id") > F.col("earliest.id")) | (F.col("first") > F.col("earliest.last"))
+    later = matched.join(earliest, "run").where((place >= F.struct("earliest.id", "earliest.first")) & after)
     lines = F.flatten(F.collect_set(F.sequence("first", "last")))
     return later.groupBy("id").agg(F.array_distinct(lines).alias("removed"))
 
@@ -72,7 +74,8 @@ def drop_repeated_lines(
 
     A run is at least ``window`` consecutive lines, lines without words not counting, or fewer lines of
     together at least ``long_line`` words; shorter repeats, such as a licence line, stay.  Earlier means a smaller
-    id, or further up in the same text.  Adds ``n_lines`` and ``n_removed``.  Null texts stay null.  Ids
+    id, or further up in the same text without overlap.  Adds ``n_lines`` and ``n_removed``, in place of earlier columns
+    of these names.  Null texts stay null.  Ids
     are unique; all other columns pass through.
     """
     # Names that no column of ``docs`` has.
@@ -83,7 +86,7 @@ def drop_repeated_lines(
     text = let(lines, lambda x: F.concat_ws("\n", F.transform(kept, lambda i: F.get(x, i))))
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(text).alias(text_col)
     return joined.select(
-        *(text if c == text_col else F.col(c) for c in docs.columns),
+        *(text if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).alias("n_removed"),
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,6 +30,8 @@ from aeroframe.llm.storage import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
 PART_BITS = 12
+#: Runs of blanks or of other characters that the quick encoder fails on or takes very long for.
+LONG_RUN = re.compile(r"\s{1000}|\S{10000}")
 
 
 def _encoder(ranks: bytes):
@@ -40,6 +43,15 @@ def _encoder(ranks: bytes):
     )
 
 
+def _patient_encoder(vocabulary: str):
+    """The same tokens from the vocabulary in JSON: slower, but at ease with runs of any length."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(
     docs: DataFrame,
     capacity: int = 2048,
@@ -54,11 +66,13 @@ def token_pieces(
     ``ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers).  Where a document is
     cut, its first piece takes the remainder and all others are full.  ``ranks_file`` is the
     byte-pair vocabulary as base64 tokens with ranks; default: ``byte_bpe_50k.tiktoken`` in
-    ``TOKENIZER_DIR``.
+    ``TOKENIZER_DIR``.  Texts with ``LONG_RUN`` are encoded from the ``.json`` file beside it.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(ranks_file, "rb") as file:
         ranks = file.read()
+    with open(f"{os.path.splitext(ranks_file)[0]}.json", encoding="utf-8") as file:
+        vocabulary = file.read()
     source = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     id_type = source.schema["_id"].dataType
     fields = [StructField(id_col, id_type)] + [
@@ -66,11 +80,17 @@ def token_pieces(
     ]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks).encode_ordinary
+        quick, patient = _encoder(ranks).encode_ordinary, None
         for batch in batches:
             rows: list[tuple[int, ...]] = []
             for i, text in enumerate(batch["_text"]):
-                ids = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
+                text = text.as_py() or ""
+                if LONG_RUN.search(text):
+                    patient = patient or _patient_encoder(vocabulary)
+                    ids = patient(text)
+                else:
+                    ids = quick(text)
+                ids = np.array([*ids, END_OF_DOCUMENT], dtype="<u4")
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows += [
                     (i, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(bounds, bounds[1:]))

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from aeroframe.llm import jaccard_join
 from aeroframe.llm.jaccard_join import near_duplicates
 from aeroframe.llm.line_runs import drop_repeated_lines
@@ -93,6 +95,13 @@ def test_two_lines_with_many_words_are_a_run(documents):
     assert rows == {0: texts[0], 1: "y\nz", 2: texts[2], 3: texts[3]}
 
 
+def test_lines_that_alternate_keep_their_first_run(documents):
+    texts = ["a\na\na\na", "x\ny\nx\ny\nx\nend", "b\nb\nb\nb\nb\nb\nc", "q\nx\ny\nx\nz"]
+    table = documents(texts).withColumn("n_lines", F.lit("old")).withColumn("n_removed", F.lit(None))
+    rows = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in drop_repeated_lines(table).collect()}
+    assert rows == {0: (texts[0], 4, 0), 1: (texts[1], 6, 0), 2: ("b\nb\nb\nc", 7, 3), 3: ("q\nz", 5, 3)}
+
+
 def test_empty_tables(documents):
     for job in (remove_repeated, near_duplicates, drop_repeated_lines):
         assert job(documents([])).count() == 0

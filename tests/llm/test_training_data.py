@@ -18,7 +18,7 @@ from aeroframe.llm.source_schedule import mix_sources
 from aeroframe.llm.suffix_tree import score_texts
 from aeroframe.llm.warc_zip import read_records, write_packages
 
-TEXTS = ["Hello, world. " * n for n in (1, 3, 40, 700)] + [None, "", "naïve café 東京 <|endoftext|>", "  \n\n x"]
+TEXTS = ["Hello, world. " * n for n in (1, 3, 40, 700)] + ["a" + " " * 300_000 + "b", "x" * 50_000] + [None, "", "naïve café 東京 <|endoftext|>", "  \n\n x"]
 
 
 def test_fullest_combination_matches_brute_force():
@@ -90,6 +90,8 @@ def test_spans_of_a_mixed_text(spark, documents):
     english, russian = "the cat and the dog went to the house ", "кошка и собака пошли в старый дом "
     rows = [(english * 3, "en"), (russian * 3, "ru"), ("le chat et le chien sont dans la maison " * 3, "fr"), (None, "en")]
     model = train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    letters = language_spans(documents(["々", "ℂ", "1 ª"]), model).collect()
+    assert all(r["lang"] in ("en", "ru", "fr") and r["score"] == 1 for r in letters)
     found = language_spans(documents([english * 2 + russian, None, "12 !?", ""]), model).orderBy("doc_id").collect()
     assert [s["lang"] for s in found[0]["spans"]] == ["en", "ru"] and found[0]["lang"] == "en"
     assert [(r["lang"], r["score"]) for r in found[1:]] == [("und", 0.0)] * 3
