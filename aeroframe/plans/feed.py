@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroframe.operators import feed as feed_ops
-from aeroframe.operators import selection, thresholds, weekly
+from aeroframe.operators import history, selection, thresholds, weekly
 from aeroframe.plans import common
 from aeroframe.schema import FEED_COLUMNS, FEED_SCHEMA
 from aeroframe.sources import readings_store
@@ -78,3 +79,16 @@ def feed_backlog_report(
 ) -> DataFrame:
     """Per arrival hour: how much the feed delivered and how late it was."""
     return feed_ops.backlog_by_hour(common.feed(spark, data_dir), hours).orderBy("arrival_hour")
+
+
+def reading_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each reading that the feed reported, with the time it was current, as a stored table."""
+    versions = history.reading_versions(feed_ops.first_deliveries(common.feed(spark, data_dir)))
+    path = f"{job_dir(spark, 'reading_history', out_dir)}/versions"
+    write_table(versions, path)
+    return read_table(spark, path, versions.schema)
+
+
+def readings_known_at(spark: SparkSession, folder: str, when: str | dt.datetime) -> DataFrame:
+    """The readings as known at ``when``, from the history that ``reading_history`` stored in ``folder``."""
+    return history.known_at(spark.read.parquet(f"{folder}/versions"), when)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe.operators import feed as feed_ops
-from aeroframe.operators import changes, episodes, listed_sites, name_matches, selection, weekly
+from aeroframe.operators import area_map, changes, episodes, listed_sites, name_matches, selection, weekly
 from aeroframe.operators.cleaning import clean_raw
 from aeroframe.plans import common
 from aeroframe.schema import READING_COLUMNS
@@ -116,6 +116,17 @@ def unlisted_site_matches(spark: SparkSession, data_dir: str, out_dir: str | Non
     return found
 
 
+def air_quality_map(spark: SparkSession, data_dir: str, km: float = 20.0) -> DataFrame:
+    """Weekly means on a grid of 0.05 degrees, estimated from the sites within ``km`` of each cell's centre."""
+    long = listed_sites.with_site_id(
+        selection.to_long(common.readings(spark, data_dir)), common.site_names(spark, data_dir)
+    )
+    means = weekly.with_mean(weekly.weekly_partials(long, by=["site_id"]))
+    return area_map.estimate_cells(
+        means.select("site_id", "pollutant", "week", "mean_value"), area_map.cells_around(common.sites(spark, data_dir), km)
+    )
+
+
 def merged_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw exports, stored readings and the feed as one stored table by site id and time.
 

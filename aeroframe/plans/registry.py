@@ -49,11 +49,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "typical_week": reports.typical_week,
     "site_yearly_change": reports.site_yearly_change,
     "site_status_runs": reports.site_status_runs,
+    "next_day_forecast": reports.next_day_forecast,
     "annual_site_summary": listed_sites.annual_site_summary,
     "neighbour_comparison": listed_sites.neighbour_comparison,
     "instrument_faults": listed_sites.instrument_faults,
     "pollution_episodes": listed_sites.pollution_episodes,
     "unlisted_site_matches": listed_sites.unlisted_site_matches,
+    "air_quality_map": listed_sites.air_quality_map,
     "merged_readings": listed_sites.merged_readings,
     "roadside_comparison_export": listed_sites.roadside_comparison_export,
     "clean_raw_csv": ingest.clean_raw_csv,
@@ -70,6 +72,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "readings_upsert_from_feed": feed.readings_upsert_from_feed,
     "live_weekly_trend": feed.live_weekly_trend,
     "feed_backlog_report": feed.feed_backlog_report,
+    "reading_history": feed.reading_history,
     "stream_feed_ingest": live.stream_feed_ingest,
     "stream_upsert_readings": live.stream_upsert_readings,
     "stream_daily_rollup": live.stream_daily_rollup,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroframe.functions.columns import hours_since_epoch
-from aeroframe.operators import selection, thresholds, weekly
+from aeroframe.operators import forecast, selection, thresholds, weekly
 from aeroframe.plans import common
+from aeroframe.sources.storage import job_dir, read_table, write_table
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +155,27 @@ def site_status_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count("*").alias("n_days")
     )
     return runs.select("site", "pollutant", "start_day", "end_day", "n_days", "status", "color")
+
+
+def next_day_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str = "2025-01-01",
+    model: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Each site's daily means forecast from the days before, from ``first_day`` on.
+
+    Values outside all status bands (below 0, 1000 and more) are left out.  The model learns from
+    the days before ``first_day`` and is stored as ``model`` in the job folder; later
+    forecasts can name that table as ``model`` instead of learning again.
+    """
+    long = selection.to_long(common.readings(spark, data_dir)).where("value >= 0 and value < 1000 and datetime is not null")
+    means = weekly.with_mean(weekly.partial_stats(long, ["site", "pollutant", F.to_date("datetime").alias("day")]))
+    folder, days = job_dir(spark, "next_day_forecast", out_dir), forecast.days_ahead(means)
+    write_table(days, f"{folder}/days")
+    days = read_table(spark, f"{folder}/days", days.schema)
+    if model is None:
+        model = f"{folder}/model"
+        write_table(forecast.train_forecast(days.where(F.col("day") < F.lit(first_day).cast("date"))), model)
+    return forecast.forecast(days, spark.read.parquet(model), first_day)
