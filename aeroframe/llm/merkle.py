@@ -1,6 +1,7 @@
 """Document fingerprints as Merkle trees over phrases, paragraphs and sections.
 
-The leaves are phrases, runs of at most eight words that end early at the end of a sentence.
+The leaves are phrases, short pieces of a line that end where the bytes just before say so, with or
+without blanks in the text.  An edit thus changes the phrases that it touches, and no later ones.
 Phrases make paragraphs (lines), paragraphs make sections, sections make the root.  A section
 ends at a blank line, or after a paragraph whose own hash says so, so that an edit moves no
 section border but its own.  Equal roots mean equal texts.  Where roots differ, equal nodes
@@ -9,17 +10,21 @@ show what is unchanged, and the first differing branch at each level leads to th
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left, bisect_right
 from hashlib import blake2b
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-#: A phrase with its blanks: up to seven words that do not end a sentence, and one more word.
-PHRASE = re.compile(rb"\s*(?:\S*[^\s.!?]\s+){0,7}\S+\s*|\s+")
+#: Whether a phrase ends depends on this many bytes before its end.
+CUT_BYTES = 8
+#: One place in this many ends a phrase.
+PHRASE_BYTES = 32
 #: Without a blank line, one paragraph in this many ends a section.
 SECTION_PARAGRAPHS = 8
 
@@ -35,11 +40,34 @@ def _numbers(nodes: list[bytes]) -> list[int]:
     return [int.from_bytes(n[:8], "little", signed=True) for n in nodes]
 
 
+_WEIGHTS = np.random.default_rng(7).integers(0, 1 << 63, (CUT_BYTES, 256), dtype=np.uint64)
+
+
+def phrase_ends(data: bytes) -> list[int]:
+    """Where phrases may end, in order: the places that the ``CUT_BYTES`` bytes before them choose.
+
+    Of neighbouring places only the first counts, so a long run of one character stays whole.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    n = max(len(codes) - CUT_BYTES + 1, 0)
+    sums = np.zeros(n, np.uint64)
+    for i, weights in enumerate(_WEIGHTS):
+        sums += weights[codes[i : i + n]]
+    chosen = (sums >> np.uint64(40)) % np.uint64(PHRASE_BYTES) == 0
+    return (np.flatnonzero(chosen & ~np.append(False, chosen)[:n]) + CUT_BYTES).tolist()
+
+
 def build_tree(text: str) -> dict:
     """Root and node hashes of one text.  The root is 32 hex digits; nodes are 64-bit numbers."""
     sections, paragraphs, phrases, open_section = [], [], [], []
-    for line in text.encode("utf-8", "surrogatepass").split(b"\n") if text else ():
-        leaves = [_digest(b"phrase", p) for p in PHRASE.findall(line)]
+    data = text.encode("utf-8", "surrogatepass")
+    ends, start = phrase_ends(data), 0
+    for line in data.split(b"\n") if text else ():
+        # Bytes of earlier lines have no say, so equal lines have equal phrases.
+        own = ends[bisect_right(ends, start + CUT_BYTES) : bisect_left(ends, start + len(line))]
+        cuts = [start, *own, start + len(line)] if line else []
+        leaves = [_digest(b"phrase", data[a:b]) for a, b in pairwise(cuts)]
+        start += len(line) + 1
         phrases += leaves
         node = _digest(b"paragraph", b"".join(leaves))
         paragraphs.append(node)

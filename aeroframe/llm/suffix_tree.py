@@ -2,9 +2,9 @@
 
 The states of the tree are contexts, the 1 to ``DEPTH`` words just before a word.  A context is kept
 only if its next-word distribution diverges from that of all words: two of its next words are then
-far more often equal than two words of the corpus.  Kept distributions are smoothed towards the
-root, the distribution of all words.  A word is scored from the longest kept context that ends
-before it, else from the root.
+far more often equal than two words of the corpus.  A word is scored from the longest kept context
+that ends before it, else from the root, the distribution of all words.  Each kept distribution is
+smoothed towards that of the next shorter kept context, and the shortest towards the root.
 
 Runs of words are counted first.  The count of a run is also how often its last word follows the words
 before it, and how often it is a context itself.  A second count adds up, for each context, how many
@@ -26,8 +26,8 @@ from aeroframe.llm.word_hashes import Words, hash_words, mixed
 DEPTH = 3
 #: How many times likelier than in the corpus two next words of a kept context are to be equal.
 DIVERGENCE = 20.0
-#: Weight of the root in a kept distribution, in observations.
-SMOOTHING = 1.0
+#: Weight of the next shorter context in a kept distribution, in observations.
+SMOOTHING = 10.0
 #: Hashes of words and ends are even, those of starts and of longer runs odd.
 _START, _END, _ODD = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344), np.uint64(1)
 
@@ -130,16 +130,15 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         count, size, seen, item = unpack(count), unpack(size), unpack(seen), same.items()
         repeated = np.unpackbits(repeated, count=DEPTH * len(count)).astype(bool).reshape(DEPTH, -1)
         kept = (totals.counts > DIVERGENCE * equal * size * (size - 1.0))[item]
-        # Within a kept context the root counts all tokens as distinct, which is never too much.
-        root = SMOOTHING * (count + 1.0) / (2.0 * tokens + 1)
-        scores = np.log10(count + 1.0) - np.log10(tokens + distinct + 1.0)
-        base = scores.copy()
+        base = (count + 1.0) / (tokens + distinct + 1.0)
+        chances = base.copy()
         begin = 0
-        for there in repeated:  # longer contexts come later and replace shorter ones
+        for there in repeated:  # from short contexts to long ones
             part = slice(begin, begin := begin + int(there.sum()))
             where = np.flatnonzero(there)[kept[part]]
-            found = seen[part][kept[part]] + root[where]
-            scores[where] = np.log10(found / (size[item[part]][kept[part]] + SMOOTHING))
+            found = seen[part][kept[part]] + SMOOTHING * chances[where]
+            chances[where] = found / (size[item[part]][kept[part]] + SMOOTHING)
+        base, scores = np.log10(base), np.log10(chances)
         begins = np.append(0, np.cumsum(n)[:-1])
         known, base, scores = (np.add.reduceat(x, begins) for x in ((count > 0).astype(np.int64), base, scores))
         columns = [ids, *map(pa.array, (n, known, np.full(len(n), tokens), base, scores))]

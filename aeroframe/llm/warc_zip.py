@@ -3,8 +3,9 @@
 A package holds WARC files as stored (uncompressed) members, each record compressed on its own,
 and an index of record positions.  ``read_records`` reads the directory at the end of each
 ZIP file, ZIP64 included, finds the stored archives and indexes, and hands out runs of records
-as byte ranges, so one large package is read by many tasks.  ``write_packages`` writes such files
-and stores equal payloads once.
+as byte ranges, so one large package is read by many tasks.  An archive without an index is read
+from front to back by one task, piece by piece.  ``write_packages`` writes such files and stores equal
+payloads once.
 
 Files are opened through ``pyarrow.fs``: any URI that it knows, such as ``file:``, ``hdfs:`` or ``s3:``.
 """
@@ -35,7 +36,11 @@ from aeroframe.sources.storage import job_dir
 PACKAGE_BYTES = 32 << 20
 #: Neighbouring records are read together up to this size.
 RANGE_BYTES = 4 << 20
-_RECORD = "record_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
+#: Records are handed on when they have this size together.
+BATCH_BYTES = 16 << 20
+#: A record's headers end within this many bytes, and compressed records are unpacked in steps of it.
+_STEP = 1 << 16
+_RECORD = "record_id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes bigint, payload binary"
 
 
 def _open(uri: str):
@@ -91,43 +96,71 @@ def stored_members(file) -> list[Member]:
 
 
 def record_ranges(uri: str) -> Iterator[tuple[int, int]]:
-    """Byte ranges of a package, each holding whole compressed records.
+    """Byte ranges that together hold all archives of a package, each of whole records.
 
-    An archive that no index covers is one range.
+    Indexes only tell where records begin, so records that they leave out are read too.
     """
     with _open(uri) as file:
         members = stored_members(file)
         archives = {m.name.rsplit("/", 1)[-1]: m for m in members if re.search(r"\.warc(\.gz)?$", m.name)}
-        places: dict[str, list[tuple[int, int]]] = {name: [] for name in archives}
+        begins: dict[str, set[int]] = {name: set() for name in archives}
         for index in (m for m in members if re.search(r"\.cdxj?(\.gz)?$", m.name)):
             lines = file.read_at(index.size, index.start)
             for line in (gzip.decompress(lines) if index.name.endswith(".gz") else lines).splitlines():
-                entry = json.loads(line[line.index(b"{") :])
-                places[entry["filename"]].append((int(entry["offset"]), int(entry["length"])))
+                entry = json.loads(line[line.index(b"{") :]) if b"{" in line else {}
+                begins.get(entry.get("filename", "").rsplit("/", 1)[-1], set()).add(int(entry.get("offset", 0)))
     for name, member in archives.items():
         start = end = 0
-        for offset, length in sorted(places[name]) or [(0, member.size)]:
-            if offset != end or offset + length - start > RANGE_BYTES:
-                if end > start:
-                    yield member.start + start, end - start
-                start = offset
-            end = offset + length
+        for begin in [*sorted(begins[name]), member.size]:
+            if begin - start > RANGE_BYTES and end > start:
+                yield member.start + start, end - start
+                start = end
+            end = begin
         if end > start:
             yield member.start + start, end - start
 
 
-def _split(data: bytes) -> Iterator[bytes]:
+class _Range:
+    """A byte range of a file, read from front to back in pieces."""
+
+    def __init__(self, file, start: int, size: int):
+        self.file, self.next, self.end = file, start, start + size
+        self.held, self.at = b"", 0
+
+    def peek(self, size: int) -> bytes:
+        """The next ``size`` bytes, or fewer at the end of the range."""
+        missing = size - (len(self.held) - self.at)
+        if missing > 0 and self.next < self.end:
+            more = self.file.read_at(min(max(missing, RANGE_BYTES), self.end - self.next), self.next)
+            self.held, self.at, self.next = self.held[self.at :] + more, 0, self.next + len(more)
+        return self.held[self.at : self.at + size]
+
+    def take(self, size: int) -> bytes:
+        taken = self.peek(size)
+        if len(taken) < size:
+            raise ValueError("an archive ends within a record")
+        self.at += size
+        return taken
+
+
+def split_records(data: _Range) -> Iterator[bytes]:
     """The records of a range: gzip members, or one record after the other if not compressed."""
-    while data:
-        if data[:2] == b"\x1f\x8b":
-            unpack = zlib.decompressobj(31)
-            yield unpack.decompress(data) + unpack.flush()
-            data = unpack.unused_data
+    while start := data.peek(2):
+        if start == b"\x1f\x8b":
+            unpack, parts = zlib.decompressobj(31), []
+            while not unpack.eof:
+                step = data.peek(_STEP) or data.take(1)
+                parts.append(unpack.decompress(step))
+                data.take(len(step) - len(unpack.unused_data))
+            yield b"".join(parts)
+        elif start in (b"\r\n", b"\n"):
+            data.take(len(start))
         else:
-            head = data.index(b"\r\n\r\n") + 4
-            size = int(re.search(rb"(?im)^content-length:\s*(\d+)", data[:head])[1])
-            yield data[: head + size]
-            data = data[head + size :].lstrip(b"\r\n")
+            head = data.peek(_STEP)
+            length = re.search(rb"(?im)^content-length:\s*(\d+)", head[: head.find(b"\r\n\r\n") + 2])
+            if length is None:
+                raise ValueError("a record has no content length")
+            yield data.take(head.index(b"\r\n\r\n") + 4 + int(length[1]))
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -135,31 +168,36 @@ def _headers(block: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, v in pairs}
 
 
-def _number(record_id: str | None) -> int | None:
-    return int(record_id.strip("<>").rsplit(":", 1)[-1]) if record_id else None
+def _bare(record_id: str | None) -> str | None:
+    return record_id.strip("<> ") if record_id else None
 
 
 def parse_record(record: bytes) -> tuple:
-    """A WARC record of an HTTP response as a row: see ``read_records``."""
+    """A WARC record as a row: see ``read_records``."""
     head, _, block = record.partition(b"\r\n\r\n")
     warc = _headers(head)
-    http, _, payload = block[: int(warc["content-length"])].partition(b"\r\n\r\n")
-    kind, digest = warc["warc-type"], warc.get("warc-payload-digest", "").removeprefix("sha1:")
+    kind, payload, http = warc["warc-type"].lower(), block[: int(warc["content-length"])], b""
+    if warc.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    method, _, stated = warc.get("warc-payload-digest", "").rpartition(":")
     size = len(payload)
     if kind == "revisit":
-        size, payload = int(_headers(http).get("content-length", 0)), None
-    elif payload_digest(payload) != digest:
-        raise ValueError(f"payload of {warc['warc-record-id']} does not match its digest")
-    refers_to = _number(warc.get("warc-refers-to"))
-    return _number(warc["warc-record-id"]), warc.get("warc-target-uri"), kind, refers_to, digest, size, payload
+        size, payload, digest = int(_headers(http).get("content-length", 0)), None, stated or None
+    else:
+        digest = payload_digest(payload)
+        if method.lower() == "sha1" and stated.upper() != digest:
+            raise ValueError(f"payload of {warc['warc-record-id']} does not match its digest")
+    return _bare(warc["warc-record-id"]), warc.get("warc-target-uri"), kind, _bare(warc.get("warc-refers-to")), digest, size, payload
 
 
 def read_records(packages: DataFrame) -> DataFrame:
     """The records of ZIP packages, whose URIs are in the column ``package``.
 
-    Returns ``record_id``, ``url``, ``record_type`` (response or revisit), ``refers_to`` (the record
-    that holds a revisit's payload), ``payload_digest`` (base-32 SHA-1), ``payload_bytes`` (of the full
-    payload, also for revisits) and ``payload`` (null for revisits).  A damaged payload is an error.
+    Returns ``record_id`` (a URI), ``url``, ``record_type`` (response, revisit, warcinfo and so on),
+    ``refers_to`` (the record that holds a revisit's payload), ``payload_digest`` (base-32 SHA-1),
+    ``payload_bytes`` (of the full payload, also for revisits) and ``payload`` (null for revisits; of records
+    that are no HTTP messages, the whole content).  A payload that does not match the SHA-1 digest
+    of its record is an error; records without one are read all the same.
     """
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,13 +209,23 @@ def read_records(packages: DataFrame) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split()[0] for part in _RECORD.split(", ")]
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+        kinds = [*[pa.string()] * 5, pa.int64(), pa.binary()]
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
         for batch in batches:
             for place in batch.to_pylist():
                 with _open(place["package"]) as file:
-                    data = file.read_at(place["size"], place["start"])
-                columns = zip(*map(parse_record, _split(data)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                    rows, size = [], 0
+                    for record in split_records(_Range(file, place["start"], place["size"])):
+                        rows.append(parse_record(record))
+                        size += len(record)
+                        if size >= BATCH_BYTES:
+                            yield table(rows)
+                            rows, size = [], 0
+                    if rows:
+                        yield table(rows)
 
     ranges = packages.select("package").mapInArrow(locate, "package string, start bigint, size bigint")
     spread = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))

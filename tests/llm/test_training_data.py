@@ -77,6 +77,21 @@ def test_fingerprints_tell_texts_apart(spark):
     assert (same["n"], same["at"], empty["n"], other["n"]) == (1, None, 1, 0)
 
 
+def test_an_edit_changes_few_phrases():
+    """One more word at the start, in long lines with and without blanks (made-up text)."""
+    rng = random.Random(3)
+    spaced = " ".join(f"word{rng.randrange(10**4)}" for _ in range(400))
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(900))
+    for line in (spaced, unspaced):
+        a, b = (build_tree(t)["phrases"] for t in (line, "new " + line))
+        assert len(a) > 40 and len(set(a) - set(b)) <= 2
+        both = build_tree(f"other\n{line}\nlast")["paragraphs"]
+        assert build_tree(line)["paragraphs"] == both[1:2]
+    assert len(build_tree("x" * 10**6)["phrases"]) <= 2
+    texts = ["a", "a\n", "\na", "a\n\n", " a", "a ", "\n", "", "A"]
+    assert len({build_tree(t)["root"] for t in texts}) == len(texts)
+
+
 def test_best_path_matches_brute_force():
     scores = np.random.default_rng(1).normal(size=(11, 3))
     bounds = np.array([0, 6, 6, 11])
@@ -129,14 +144,13 @@ def test_longest_kept_context_scores_each_word(documents):
     for number, line in enumerate(lines):
         score = 0.0
         for i in range(3, len(line)):
-            root = counts[line[i]] + 1
-            k = max((k for k in (1, 2, 3) if tuple(line[i - k : i]) in kept), default=0)
-            lengths[k] += 1
-            if k:
+            chance = (counts[line[i]] + 1) / (total + len(counts) + 1)
+            own = [k for k in (1, 2, 3) if tuple(line[i - k : i]) in kept]
+            lengths[max(own, default=0)] += 1
+            for k in own:
                 nexts, size = kept[tuple(line[i - k : i])]
-                score += np.log10((nexts[line[i]] + root / (2 * total + 1)) / (size + 1))
-            else:
-                score += np.log10(root / (total + len(counts) + 1))
+                chance = (nexts[line[i]] + 10 * chance) / (size + 10)
+            score += np.log10(chance)
         assert rows[number] == pytest.approx(score)
     assert all(lengths[k] for k in range(4))
 
@@ -176,7 +190,7 @@ def test_archives_round_trip(spark):
     pages = [(5, "http://a/ b", "<p>é"), (3, None, "<p>é"), (9, "http://c", None), (1, "u", "x" * 9)]
     packages = write_packages(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
     rows = {r["record_id"]: r for r in read_records(packages).collect()}
-    assert {i: (r["record_type"], r["refers_to"], r["payload_bytes"]) for i, r in rows.items()} == {
-        5: ("revisit", 3, 5), 3: ("response", None, 5), 9: ("response", None, 0), 1: ("response", None, 9)
+    assert {i[-1]: (r["record_type"], r["refers_to"], r["payload_bytes"]) for i, r in rows.items()} == {
+        "5": ("revisit", "urn:record:3", 5), "3": ("response", None, 5), "9": ("response", None, 0), "1": ("response", None, 9)
     }
-    assert bytes(rows[3]["payload"]).decode() == "<p>é"
+    assert bytes(rows["urn:record:3"]["payload"]).decode() == "<p>é"
