@@ -25,6 +25,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 CUT_BYTES = 8
 #: One place in this many ends a phrase.
 PHRASE_BYTES = 32
+#: Phrases are no longer than this; it takes effect in text that repeats itself.
+LONGEST_PHRASE = 256
 #: Without a blank line, one paragraph in this many ends a section.
 SECTION_PARAGRAPHS = 8
 
@@ -66,7 +68,7 @@ def build_tree(text: str) -> dict:
         # Bytes of earlier lines have no say, so equal lines have equal phrases.
         own = ends[bisect_right(ends, start + CUT_BYTES) : bisect_left(ends, start + len(line))]
         cuts = [start, *own, start + len(line)] if line else []
-        leaves = [_digest(b"phrase", data[a:b]) for a, b in pairwise(cuts)]
+        leaves = [_digest(b"phrase", data[i : min(i + LONGEST_PHRASE, b)]) for a, b in pairwise(cuts) for i in range(a, b, LONGEST_PHRASE)]
         start += len(line) + 1
         phrases += leaves
         node = _digest(b"paragraph", b"".join(leaves))
