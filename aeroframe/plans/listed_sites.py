@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe.operators import feed as feed_ops
-from aeroframe.operators import area_map, changes, episodes, listed_sites, name_matches, selection, weekly
+from aeroframe.operators import area_map, changes, episodes, listed_sites, name_matches, neighbours, selection, weekly
 from aeroframe.operators.cleaning import clean_raw
 from aeroframe.plans import common
 from aeroframe.schema import READING_COLUMNS
@@ -66,13 +66,8 @@ def _daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_comparison(spark: SparkSession, data_dir: str, km: float = 10.0) -> DataFrame:
     """Each site's daily means beside the median of the sites within ``km``."""
-    means = _daily_means(spark, data_dir).withColumnRenamed("mean_value", "site_mean")
     near = listed_sites.site_pairs_within(common.sites(spark, data_dir), km)
-    others = means.withColumnsRenamed({"site_id": "neighbour_id", "site_mean": "neighbour_mean"})
-    compared = means.join(near, "site_id").join(others, ["neighbour_id", "pollutant", "day"])
-    medians = compared.groupBy("site_id", "pollutant", "day", "site_mean").agg(
-        F.count("*").alias("n_neighbours"), F.median("neighbour_mean").alias("neighbour_median")
-    )
+    medians = neighbours.neighbour_medians(_daily_means(spark, data_dir), near)
     return medians.withColumn("difference", F.col("site_mean") - F.col("neighbour_median"))
 
 
