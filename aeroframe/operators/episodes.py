@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeroframe.functions.shipping import ship_by_value
+from aeroframe.operators.neighbours import neighbourhoods, rows_near
 from aeroframe.sources.storage import stored_table
 
+ship_by_value(sys.modules[__name__])
+
 
 def _day_runs(exceedances: DataFrame) -> DataFrame:
     """Adds ``run``: the first day of the successive days that a site is above the limit."""
@@ -38,6 +47,63 @@ def _smallest_connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _around(labels: np.ndarray) -> np.ndarray:
+    """For each day the smallest label of that day, the one before and the one after."""
+    least = labels.copy()
+    least[1:] = np.minimum(least[1:], labels[:-1])
+    least[:-1] = np.minimum(least[:-1], labels[1:])
+    return least
+
+
+def _area_links(table: pa.Table) -> pa.Table:
+    """Links each run of an area's sites that touches others to the first of those it hangs together with."""
+    sizes = pc.list_value_length(table["days"]).to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    day, run = (pc.list_flatten(table[c]).to_numpy().astype(np.int64) for c in ("days", "runs"))
+    days, column = np.unique(day, return_inverse=True)
+    # Successive days are next to each other, others have an empty column between them.
+    column = np.cumsum(np.minimum(np.diff(days, prepend=days[0]), 2))[column]
+    (rows, runs), node = np.unique(np.stack([row, run]), axis=1, return_inverse=True)
+    none = len(rows)
+    nodes = np.full((len(sizes), column.max() + 1), none)
+    nodes[row, column] = node.ravel()
+    number = {site: i for i, site in enumerate(table["site_id"].to_pylist())}
+    near = [(number[site], members) for site, members in rows_near(table).items() if site in number]
+    labels, before = np.arange(none + 1), None
+    while before is None or (labels != before).any():
+        before = labels.copy()
+        for own, members in near:
+            np.minimum.at(labels, nodes[own], _around(labels[nodes[members]].min(axis=0)))
+            labels[none] = none
+            np.minimum.at(labels, nodes[members], _around(labels[nodes[own]])[None, :])
+            labels[none] = none
+        labels = labels[labels]
+    linked = np.flatnonzero(labels[:none] != np.arange(none))
+    first, sites = labels[linked], table["site_id"].to_numpy()
+    ends = [pa.array(x, t) for at in (linked, first) for x, t in ((sites[rows[at]], pa.int64()), (runs[at], pa.int32()))]
+    return pa.table([pa.repeat(table["pollutant"][0], len(linked)), *ends], ["pollutant", "site_a", "run_a", "site_b", "run_b"])
+
+
+def _links(days: DataFrame, near: DataFrame) -> DataFrame:
+    """``a, b``, both ways: runs that hang together within a neighbourhood, each linked to one of them.
+
+    Every two runs that touch are in some neighbourhood together, so all links together connect what
+    touching connects, but there are not more of them the more densely sites lie.
+    """
+    point = F.struct(F.unix_date("day").alias("day"), F.unix_date("run").alias("run"))
+    series = days.groupBy("pollutant", "site_id").agg(F.collect_list(point).alias("points"))
+    sent = series.join(neighbourhoods(near), "site_id").select(
+        "area", "pollutant", "site_id", "near_ids", F.col("points.day").alias("days"), F.col("points.run").alias("runs")
+    )
+    schema = "pollutant string, site_a bigint, run_a int, site_b bigint, run_b int"
+    found = sent.groupBy("area", "pollutant").applyInArrow(_area_links, schema)
+    a, b = (
+        F.struct("pollutant", F.col(f"site_{end}").alias("site_id"), F.date_from_unix_date(f"run_{end}").alias("run"))
+        for end in "ab"
+    )
+    return found.select(F.explode(F.array(F.struct(a.alias("a"), b.alias("b")), F.struct(b.alias("a"), a.alias("b")))).alias("link")).select("link.*")
+
+
 def episode_days(exceedances: DataFrame, near: DataFrame) -> DataFrame:
     """``exceedances`` (``pollutant, site_id, day, mean_value``) with the ``episode`` each belongs to.
 
@@ -47,11 +113,7 @@ def episode_days(exceedances: DataFrame, near: DataFrame) -> DataFrame:
     """
     days = stored_table(exceedances.sparkSession, _day_runs(exceedances), "exceedance-days")
     node = F.struct("pollutant", "site_id", "run")
-    around = days.select(
-        "pollutant", F.col("site_id").alias("neighbour_id"), node.alias("b"), F.explode(F.array(*(F.date_add("day", d) for d in (-1, 0, 1)))).alias("day")
-    )
-    touching = days.join(near, "site_id").join(around, ["pollutant", "neighbour_id", "day"])
-    episodes = _smallest_connected(touching.select(node.alias("a"), "b").distinct())
+    episodes = _smallest_connected(_links(days, near).distinct())
     rows = days.withColumn("node", node).join(episodes, "node", "left")
     return rows.withColumn("episode", F.coalesce("episode", "node")).drop("node", "run")
 
