@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +159,11 @@ def sampled_weekly_trend(
 
 
 def series_downsample(spark: SparkSession, data_dir: str, bucket: str = "1 day") -> DataFrame:
-    """Per-site reading series reduced to first, last, min and max points per bucket."""
-    long = selection.to_long(common.readings(spark, data_dir))
-    return downsample.downsample_series(long, bucket)
+    """Per-site reading series reduced to first, last, min and max points per bucket.
+
+    Finding the points sorts the readings within each task, so pollutants are taken one by one: a task
+    then holds one value per reading at a time instead of all of them.
+    """
+    readings = common.readings(spark, data_dir)
+    series = (downsample.downsample_series(selection.to_long(readings, [p]), bucket) for p in POLLUTANTS)
+    return reduce(DataFrame.unionByName, series)
