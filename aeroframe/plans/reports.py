@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroframe.functions.columns import hours_since_epoch
-from aeroframe.operators import forecast, selection, thresholds, weekly
+from aeroframe.operators import forecast, rolling, selection, thresholds, weekly
 from aeroframe.plans import common
 from aeroframe.sources.storage import job_dir, read_table, write_table
 
@@ -87,26 +87,14 @@ def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The window covers the hour itself and the 23 before it.  Readings are first
     reduced to hourly sums and counts (a map-side partial aggregate, so a busy
-    site's readings never reach the window one by one).  The range-framed
-    window then runs over hourly rows of one site and pollutant, whose number
-    is bounded by the time span, not by how busy the site is.
+    site's readings never meet one by one).  A series of hours fits in a task,
+    because its length is bounded by the time span, not by how busy the site is.
     """
     long = selection.to_long(common.readings(spark, data_dir))
     hour = F.window("datetime", "1 hour").start
     hourly = weekly.partial_stats(long, ["site", "pollutant", hour.alias("hour")])
-    index = hours_since_epoch("hour")
-    frame = (
-        Window.partitionBy("site", "pollutant")
-        .orderBy(index)
-        .rangeBetween(-23, Window.currentRow)
-    )
-    total = F.sum("total_value").over(frame)
-    count = F.sum("n_readings").over(frame)
-    return hourly.select(
-        "site", "pollutant", "hour",
-        count.alias("n_readings_24h"),
-        (total / count).alias("mean_24h"),
-    )
+    means = rolling.rolling_means(hourly, hours_since_epoch("hour"), 24)
+    return means.withColumnsRenamed({"n_readings_window": "n_readings_24h", "mean_window": "mean_24h"})
 
 
 def typical_week(spark: SparkSession, data_dir: str) -> DataFrame:
