@@ -38,6 +38,8 @@ SPLIT_BYTES = 256 << 20
 RAW_CSV_OPTIONS = {
     "header": "false", "escape": '"', "multiLine": "true", "recursiveFileLookup": "true",
 }
+# Exports are read back whole file by whole file too, so none gets more rows than this.
+EXPORT_FILE_ROWS = 1_000_000
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # What the reader puts in place of fields with nothing in them, before turning it into NULL.
 MISSING_FIELD = "\0"
@@ -157,15 +159,17 @@ def write_raw_csv(readings: DataFrame, path: str) -> None:
     )
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, file_rows: int = EXPORT_FILE_ROWS) -> None:
     """Write a selection as CSV with a header row into the folder ``path``.
 
     Blanks at the ends of text are kept and times are written to the second,
-    so the export reads back without loss.  Each task writes its own part file.
+    so the export reads back without loss.  Each task writes its own part files, of
+    up to ``file_rows`` rows.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("maxRecordsPerFile", file_rows)
         .option("escape", '"')
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
