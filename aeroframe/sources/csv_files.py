@@ -137,8 +137,8 @@ def read_raw_csv(
     return name_fields(whole.where(F.col("_metadata.file_size") <= split_above), headers).unionByName(parts)
 
 
-def write_raw_csv(readings: DataFrame, path: str) -> None:
-    """Write readings as raw exports: header ``Date,Site,PM2.5,PM10,NO2``.
+def write_raw_csv(readings: DataFrame, path: str, file_rows: int = EXPORT_FILE_ROWS) -> None:
+    """Write readings as raw exports of up to ``file_rows`` rows: header ``Date,Site,PM2.5,PM10,NO2``.
 
     Times are written as ``YYYY-MM-DD HH:MM:SS``, NULL as an empty field and
     NaN as ``NaN``; doubles are written in a form that reads back exactly.
@@ -153,6 +153,7 @@ def write_raw_csv(readings: DataFrame, path: str) -> None:
     (
         renamed.write.mode("errorifexists")
         .option("header", True)
+        .option("maxRecordsPerFile", file_rows)
         .option("escape", '"')
         .option("timestampNTZFormat", CSV_TIME_FORMAT)
         .csv(path)
