@@ -1,6 +1,7 @@
 """Repeated byte strings against a plain count of every string."""
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -42,6 +43,17 @@ def test_suffixes_come_in_order():
         assert [joined[p : p + 10] for p in order] == sorted(joined[p : p + 10] for p in places)
 
 
+def test_sorting_needs_little_more_room_than_the_text():
+    text = "".join(random.Random(2).choices("abcdefgh ", k=200_000))
+    tracemalloc.start()
+    try:
+        sorted_suffixes([text], [len(text) - 399], 400)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * len(text)
+
+
 def _begins(texts):
     at = 0
     for text in texts:
