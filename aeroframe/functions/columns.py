@@ -62,6 +62,11 @@ def trim_blanks(text: str | Column) -> Column:
     return F.trim(_col(text), F.lit(BLANKS))
 
 
+def _within_blanks(pattern: str) -> str:
+    """``pattern`` for text not yet trimmed; casts ignore outer blanks, so most texts need no trimming."""
+    return f"^[{BLANKS}]*{pattern[1:-1]}[{BLANKS}]*$"
+
+
 def parse_reading_time(text: str | Column) -> Column:
     """Parse raw reading-time text into a ``timestamp_ntz``, or NULL.
 
@@ -69,18 +74,8 @@ def parse_reading_time(text: str | Column) -> Column:
     date means midnight.  Day-first dates, ``24:00:00``, header words and other
     junk give NULL, and so do impossible calendar days such as February 30.
     """
-    t = trim_blanks(text)
-    has_time = F.length(t) >= 16
-    has_seconds = F.length(t) == 19
-    stamp = F.try_make_timestamp_ntz(
-        F.substring(t, 1, 4).cast("int"),
-        F.substring(t, 6, 2).cast("int"),
-        F.substring(t, 9, 2).cast("int"),
-        F.when(has_time, F.substring(t, 12, 2).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, F.substring(t, 15, 2).cast("int")).otherwise(F.lit(0)),
-        F.when(has_seconds, F.substring(t, 18, 2).cast("int")).otherwise(F.lit(0)),
-    )
-    return F.when(t.rlike(ISO_TIME_PATTERN), stamp)
+    t = _col(text)
+    return F.when(t.rlike(_within_blanks(ISO_TIME_PATTERN)), t.try_cast("timestamp_ntz"))
 
 
 def parse_measure(text: str | Column) -> Column:
@@ -90,9 +85,9 @@ def parse_measure(text: str | Column) -> Column:
     included), ``NaN`` in any case gives NaN, and anything else -- ``No data``,
     empty text, NULL -- gives NULL.
     """
-    t = trim_blanks(text)
-    return F.when(F.lower(t) == "nan", F.lit(float("nan"))).when(
-        t.rlike(DECIMAL_PATTERN), t.try_cast("double")
+    t = _col(text)
+    return F.when(t.rlike(_within_blanks(DECIMAL_PATTERN)), t.try_cast("double")).when(
+        F.lower(trim_blanks(t)) == "nan", F.lit(float("nan"))
     )
 
 

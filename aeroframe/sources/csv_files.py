@@ -33,6 +33,8 @@ def positions(columns: int) -> StructType:
 
 # Streams have to fix the number of columns before the files arrive.
 STREAM_POSITIONS = positions(256)
+# Room for columns where names in headers are quoted.
+QUOTED_COLUMNS = 32
 # Quoted fields may span lines, so a file is read by one task, unless it is larger than this.
 SPLIT_BYTES = 256 << 20
 RAW_CSV_OPTIONS = {
@@ -50,11 +52,12 @@ def _places(headers: Mapping[str, str]) -> Callable[[str, list[str | None]], lis
 
     def places(path: str, header: list[str | None]) -> list[int | None]:
         found = {(name or "").strip("\ufeff \t"): i for i, name in reversed(list(enumerate(header)))}
-        if header[-1] is not None:
-            raise ValueError(f"{path} has more than the {len(header) - 1} columns that are read")
         missing = [name for name in REQUIRED_HEADERS if name not in found]
         if missing:
-            raise ValueError(f"{path} has no column {' or '.join(missing)}")
+            read = "" if header[-1] is None else f" among the first {len(header)}"
+            raise ValueError(f"{path} has no column {' or '.join(missing)}{read}")
+        if header[-1] is not None:
+            raise ValueError(f"{path} has more than the {len(header) - 1} columns that are read")
         return [found.get(name) for name in headers]
 
     return places
@@ -100,11 +103,14 @@ def name_fields(rows: DataFrame, headers: Mapping[str, str] = RAW_CSV_HEADERS) -
 def _widest_header(spark: SparkSession, path: str, options: Mapping[str, str]) -> int:
     """At least the number of columns of the widest file, from the commas in lines that can be headers.
 
-    Headers with line breaks in quoted names are not seen, so there is always room for some columns.
+    Quoted names may hold line breaks.  Only part of the header is then in the line that names the date,
+    which has a quote, so there is room for some more columns.
     """
     lines = spark.read.options(**options).text(path)
-    headers = lines.where(" and ".join(f"contains(value, '{name}')" for name in REQUIRED_HEADERS))
-    return headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 0
+    headers = lines.where(" or ".join(f"contains(value, '{name}')" for name in REQUIRED_HEADERS))
+    broken = F.contains("value", F.lit(REQUIRED_HEADERS[0])) & F.contains("value", F.lit('"'))
+    columns = F.greatest(F.size(F.split("value", ",")), F.when(broken, QUOTED_COLUMNS))
+    return headers.agg(F.max(columns)).first()[0] or 0
 
 
 def _largest_file(spark: SparkSession, path: str, options: Mapping[str, str]) -> int:
@@ -127,7 +133,7 @@ def read_raw_csv(
     Files of more than ``split_above`` bytes are read by many tasks.
     """
     files = {"recursiveFileLookup": "true"} | ({"pathGlobFilter": glob} if glob else {})
-    schema, options = positions(max(_widest_header(spark, path, files), 32)), RAW_CSV_OPTIONS | files
+    schema, options = positions(max(_widest_header(spark, path, files), len(headers))), RAW_CSV_OPTIONS | files
     whole = spark.read.schema(schema).options(**options).csv(path)
     if _largest_file(spark, path, files) <= split_above:
         return name_fields(whole, headers)

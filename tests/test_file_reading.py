@@ -87,6 +87,22 @@ def test_columns_far_right_are_read(spark, scratch):
     assert [r.pm25 for r in streamed.collect()] == [7.0]
 
 
+def test_no_more_columns_are_read_than_files_have(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write('Date,Site,PM2.5,PM10,NO2,SO2\n2024-01-01,"A, B",1,2,3,4\n')
+    raw = read_raw_csv(spark, scratch)
+    plan = raw._jdf.queryExecution().optimizedPlan().toString()
+    assert "field_6" in plan and "field_7" not in plan
+    assert [(r.site_raw, r.no2_raw) for r in raw.collect()] == [("A, B", "3")]
+
+
+def test_header_with_a_line_break_in_a_name(spark, scratch):
+    others = ",".join(f"m{i}" for i in range(9))
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write(f'Date,Site,"two\nlines",{others},PM2.5\n2024-01-01,A,,{"," * 9}7\n')
+    assert read_raw_csv(spark, scratch).first()["pm25_raw"] == "7"
+
+
 def test_file_wider_than_a_stream_reads_is_an_error(spark, scratch):
     with open(f"{scratch}/a.csv", "w") as file:
         file.write(f"Date,Site,{','.join(f'm{i}' for i in range(300))},PM2.5\n")

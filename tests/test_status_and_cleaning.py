@@ -9,6 +9,7 @@ import pytest
 
 from aeroframe.functions.labels import concentration_text
 from aeroframe.operators import cleaning, thresholds
+from aeroframe.functions import columns
 from aeroframe.sources.csv_files import read_raw_csv
 from aeroframe.sources.sqlite import read_sqlite_readings
 from tests.fixtures import BANDS, EDGE_READINGS, RAW_CSV_TEXT, bands_df, raw_df
@@ -141,3 +142,9 @@ def test_sqlite_files_round_trip(spark, scratch):
 
     want = sorted(((r[0], r[1], nan_to_null(r[2])) for r in EDGE_READINGS), key=str)
     assert got == want
+
+
+def test_only_blanks_are_ignored_around_times_and_measures(spark):
+    texts = spark.createDataFrame([("\r\n2024-01-05 10:20:30 \t", " -1.5\n"), ("2024-01-05 10:20:30\x85", "1.5\x85")], "time string, value string")
+    parsed = texts.select(columns.parse_reading_time("time"), columns.parse_measure("value")).collect()
+    assert [tuple(r) for r in parsed] == [(dt.datetime(2024, 1, 5, 10, 20, 30), -1.5), (None, None)]
