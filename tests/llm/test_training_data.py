@@ -5,11 +5,13 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aeroframe.llm import suffix_tree
 from aeroframe.llm.decision_lists import judge_quality, text_statistics
 from aeroframe.llm.language_spans import best_path, language_spans, train_languages
 from aeroframe.llm.merkle import build_tree, first_difference, likeness, merkle_tree
@@ -17,6 +19,8 @@ from aeroframe.llm.packing import fill_plan, fullest, pack_documents
 from aeroframe.llm.source_schedule import mix_sources
 from aeroframe.llm.suffix_tree import score_texts
 from aeroframe.llm.warc_zip import read_records, write_packages
+from aeroframe.session import run_dir
+from aeroframe.sources import storage
 
 TEXTS = ["Hello, world. " * n for n in (1, 3, 40, 700)] + ["a" + " " * 300_000 + "b", "x" * 50_000] + [None, "", "naïve café 東京 <|endoftext|>", "  \n\n x"]
 
@@ -175,6 +179,28 @@ def test_scores_do_not_depend_on_partitions(spark):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_scores_do_not_depend_on_which_words_are_frequent(documents, monkeypatch):
+    """Runs that begin with a frequent word are counted in several places (made-up text)."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 500} then" for _ in range(200)) for _ in range(40)]
+    scores = []
+    for share in (1.0, 0.01, 1e-6):
+        monkeypatch.setattr(suffix_tree, "FREQUENT", share)
+        scores.append([r["score"] for r in score_texts(documents(texts), F.col("doc_id") < 30).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1]) and scores[0] == pytest.approx(scores[2])
+
+
+def test_scoring_stores_less_than_the_texts(spark, documents, monkeypatch):
+    """Counts of all runs of words take less room than the words (made-up text)."""
+    rng = random.Random(9)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.7)) % 5000}" for _ in range(1000)) for _ in range(100)]
+    folders = []
+    monkeypatch.setattr(storage, "run_dir", lambda *a, **k: folders.append(run_dir(*a, **k)) or folders[-1])
+    assert score_texts(documents(texts), F.col("doc_id") < 80).count() == 100
+    files = [f for folder in folders for f in Path(folder.removeprefix("file:")).rglob("*.parquet")]
+    assert files and sum(f.stat().st_size for f in files) < sum(map(len, texts))
+
+
 def test_rules_learn_what_labels_say(spark, documents):
     rng = random.Random(5)
     good = [" ".join(f"w{rng.randrange(10**6)}x" for _ in range(40)) for _ in range(120)]
